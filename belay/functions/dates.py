@@ -40,7 +40,7 @@ def parse_free_date(text: Column) -> Column:
     s = F.regexp_replace(text, rf"^\s*({_WEEKDAYS}),\s*", "")
     s = F.regexp_replace(s, r"\s+at\s+.*$", "")
     s = F.trim(s)
-    return F.coalesce(*[F.try_to_date(s, F.lit(fmt)) for fmt in DATE_FORMATS])
+    return F.coalesce(*[F.try_to_date(s, fmt) for fmt in DATE_FORMATS])
 
 
 def iso_timestamp(text: Column) -> Column:
