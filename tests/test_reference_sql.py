@@ -30,3 +30,10 @@ def _pairs():
 @pytest.mark.parametrize("job,sql", _pairs())
 def test_job_matches_reference_sql(spark, sf_dir, job, sql):
     assert_same(job(spark, sf_dir), sf_dir, sql)
+
+
+@pytest.mark.parametrize("job,sql", _pairs())
+def test_job_matches_reference_sql_on_odd_rows(spark, odd_dir, job, sql):
+    if "any_value" in sql:
+        pytest.skip("the reference SQL leaves the pick among copies open; odd rows have copies that differ")
+    assert_same(job(spark, odd_dir), odd_dir, sql)
