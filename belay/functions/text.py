@@ -34,3 +34,8 @@ def whole_word(text: Column, words: Iterable[str]) -> Column:
     """True when any word occurs bounded by the ends or a non-letter."""
     alternatives = "|".join(words)
     return F.coalesce(text.rlike(rf"(^|[^a-z])({alternatives})($|[^a-z])"), F.lit(False))
+
+
+def last_match(text: Column, rules: Sequence[tuple[str, str]], default: str | None) -> Column:
+    """The label of the last (keyword, label) rule whose keyword occurs."""
+    return first_match(text, list(reversed(list(rules))), default)

@@ -623,3 +623,60 @@ SELECT w.n::INTEGER AS window_days, coalesce(d.active, 0)::BIGINT AS active, coa
        CASE WHEN coalesce(d.active, 0) > 0 THEN 1.0 - d.dormant / d.active END AS engagement
 FROM w LEFT JOIN d USING (n)
 """
+
+
+# ---------------------------------------------------------------- team dues
+
+# Team level of a dues plan: the first keyword its name contains.
+TEAM_LEVELS = (("development", "Development"), ("comp", "Comp"), ("rec", "Rec"))
+# Recreational-team dues for families that also hold a climbing plan.
+REC_MEMBER_RATE = "149.00"
+
+
+def team_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    """Active team-dues members matched to an active climbing plan, with pricing flags.
+
+    A team member matches a person on another active, non-team plan with
+    the same first and last name, else the same last name and a first name
+    containing theirs.  The join is on the normalized last name only, so it
+    is a hash join; containment is a filter on its pairs.  Rec dues above
+    the member rate with a plan, or exactly at it without one, are flagged.
+    """
+    c = read_table(spark, base, "contracts").where(F.col("status") == "ACT")
+    people = with_features(roster(c)).select(
+        "membership_id", "customer_id", "name", "size", "is_team_dues", "billing_amount",
+        F.lower(F.trim("member_first_name")).alias("first"),
+        F.lower(F.trim("member_last_name")).alias("last"),
+        "member_first_name", "member_last_name")
+    team = people.where(F.col("is_team_dues")).select(
+        F.col("membership_id").alias("team_membership_id"), F.col("customer_id"),
+        F.col("member_first_name").alias("first_name"), F.col("member_last_name").alias("last_name"),
+        F.col("name").alias("team_plan"), F.col("billing_amount").alias("team_cost"), "first", "last")
+    team = team.withColumn("team_type", first_match_label(F.col("team_plan")))
+    climbing = people.where(~F.col("is_team_dues")).select(
+        F.col("membership_id").alias("plan_id"), F.col("name").alias("plan_name"),
+        F.col("size").alias("plan_size"), F.col("first").alias("p_first"), F.col("last").alias("last"))
+    pairs = team.join(climbing, "last").where(F.col("p_first").contains(F.col("first")))
+    best = pairs.groupBy("team_membership_id", "customer_id", "first", "last").agg(
+        F.min(F.struct((F.col("p_first") != F.col("first")).alias("_fuzzy"), "plan_id", "plan_name",
+                       "plan_size")).alias("_b"))
+    r = team.join(best, ["team_membership_id", "customer_id", "first", "last"], "left")
+    has_plan = F.col("_b").isNotNull()
+    rate = F.lit(REC_MEMBER_RATE).cast(MONEY)
+    issue = (F.when((F.col("team_type") == "Rec") & has_plan & (F.col("team_cost") > rate), F.lit("member rate expected"))
+             .when((F.col("team_type") == "Rec") & ~has_plan & (F.col("team_cost") == rate), F.lit("member rate without a plan")))
+    return r.select(
+        "team_membership_id", "customer_id", "first_name", "last_name", "team_type", "team_cost",
+        has_plan.alias("has_climbing_membership"),
+        F.col("_b.plan_id").alias("climbing_membership_id"), F.col("_b.plan_name").alias("climbing_membership_type"),
+        F.col("_b.plan_size").alias("climbing_membership_size"),
+        F.col("_b._fuzzy").alias("matched_by_contains"), issue.alias("pricing_issue"))
+
+
+def first_match_label(plan: Column) -> Column:
+    low = F.lower(plan)
+    expr = None
+    for keyword, label in TEAM_LEVELS:
+        cond = F.coalesce(low.contains(keyword), F.lit(False))
+        expr = F.when(cond, label) if expr is None else expr.when(cond, label)
+    return expr.otherwise(F.lit("Other"))

@@ -151,6 +151,8 @@ def pos_sale_rows(payments: DataFrame, orders: DataFrame) -> DataFrame:
         F.lit("pos").alias("data_source"),
         F.col("line.name").alias("item_name"),
         F.col("n").alias("line_number"),
+        cents_to_money(F.col("line.base_price_money.amount")).alias("line_pre_tax"),
+        cents_to_money(F.col("line.total_tax_money.amount")).alias("line_tax"),
     )
 
 
@@ -225,12 +227,16 @@ def link_refunds(refunds: DataFrame, sales: DataFrame, lookback_days: int = 7) -
     """Backward as-of link of each refund to sales of the same amount.
 
     Candidates are sales of equal amount 0 to ``lookback_days`` days before
-    the refund; only the nearest such day counts.  The sale side is first
-    reduced to one row per (amount, day), so a popular price never fans out.
+    the refund; only the nearest such day counts.  The linked category is
+    the commonest among that day's candidates (ties: alphabetically first).
+    The sale side is first reduced to one row per (amount, day), so a
+    popular price never fans out.
     """
-    by_day = sales.groupBy("amount", "date").agg(
-        F.count(F.lit(1)).alias("n_candidates"), F.min("transaction_id").alias("linked_sale_id"),
-        F.min_by("revenue_category", "transaction_id").alias("linked_category"))
+    per_category = sales.groupBy("amount", "date", "revenue_category").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("transaction_id").alias("_first"))
+    by_day = per_category.groupBy("amount", "date").agg(
+        F.sum("_n").alias("n_candidates"), F.min("_first").alias("linked_sale_id"),
+        F.min_by("revenue_category", F.struct(-F.col("_n"), F.col("revenue_category"))).alias("linked_category"))
     r = refunds.select("refund_id", F.col("date").alias("refund_date"), "amount")
     return nearest_earlier_match(
         r, by_day, left_day="refund_date", right_day="date", keys=["amount"],

@@ -13,7 +13,7 @@ from belay.functions.dates import elapsed_days, midnight, month_of
 from belay.operators.sequence import previous_time
 from belay.operators.upsert import upsert_by_key
 from belay.plans.common import checkins
-from belay.plans.memberships import roster
+from belay.plans.memberships import roster, with_features
 from belay.sources.sinks import read_current, store, warehouse
 from belay.sources.tables import read_table
 
@@ -488,3 +488,39 @@ g AS (SELECT purchaser_name, count(*) AS shares, count(*) FILTER (WHERE is_youth
 SELECT row_number() OVER (ORDER BY shares DESC, purchaser_name)::INTEGER AS rank, g.purchaser_name, shares, m.top_type, youth, punch
 FROM g JOIN m USING (purchaser_name) ORDER BY shares DESC, purchaser_name LIMIT 10
 """
+
+
+# ---------------------------------------------------------------- sharing
+
+def shared_entitlements(spark: SparkSession, base: str) -> DataFrame:
+    """Solo plans or passes used by more than one distinct person.
+
+    Passes are keyed by purchaser name and pass type from visits made on
+    someone else's pass; their users are the distinct visiting customers.
+    Solo plans are keyed by membership id; their users are the distinct
+    people listed on the contract and their uses the visits those people
+    made while it ran.  Only keys with two or more users are kept, with
+    uses and first and last use.
+    """
+    v = checkins(read_table(spark, base, "visits"))
+    t = parse_transfers(v)
+    passes = t.groupBy(F.lit("pass").alias("kind"),
+                       F.concat_ws(" | ", "purchaser_name", "pass_type").alias("entitlement")).agg(
+        F.countDistinct("user_customer_id").alias("users"), F.count(F.lit(1)).alias("uses"),
+        F.min("checkin_datetime").alias("first_use"), F.max("checkin_datetime").alias("last_use"))
+
+    c = with_features(read_table(spark, base, "contracts")).where(F.col("size") == "solo")
+    people = roster(c).select("membership_id", "customer_id", "start_date", "end_date")
+    visits = v.select("customer_id", "checkin_datetime")
+    used = people.join(visits, "customer_id").where(
+        (F.to_date("checkin_datetime") >= F.col("start_date"))
+        & (F.col("end_date").isNull() | (F.to_date("checkin_datetime") <= F.col("end_date"))))
+    listed = people.groupBy("membership_id").agg(F.countDistinct("customer_id").alias("listed"))
+    use = used.groupBy("membership_id").agg(
+        F.count(F.lit(1)).alias("uses"),
+        F.min("checkin_datetime").alias("first_use"), F.max("checkin_datetime").alias("last_use"))
+    plans = listed.join(use, "membership_id", "left").select(
+        F.lit("solo plan").alias("kind"), F.col("membership_id").cast("string").alias("entitlement"),
+        F.col("listed").alias("users"),
+        F.coalesce("uses", F.lit(0)).alias("uses"), "first_use", "last_use")
+    return passes.unionByName(plans).where(F.col("users") > 1)
