@@ -16,6 +16,8 @@ customers with an A/B group into the experiment table.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -725,3 +727,100 @@ def journey_funnel(spark: SparkSession, base: str, as_of: dt.datetime = config.A
                               F.col("later_visits").cast("bigint").alias("later_visits"),
                               *[F.lit(None).cast("boolean").alias(c) for c in stages], *counts)
     return per_visitor.withColumn("later_visits", F.col("later_visits").cast("bigint")).unionByName(total_row)
+
+
+# ---------------------------------------------------------------- custom rules
+
+@dataclass(frozen=True)
+class AudienceRule:
+    """A user-supplied audience rule: a reduction of one customer's events to at most one flag.
+
+    ``events`` selects the events the rule looks at; ``aggregates`` reduce
+    them per customer (any Spark aggregate, including the order-aware
+    ``max_by`` / ``min_by`` and aggregates of ``previous_event_date``, the
+    time of the customer's previous event of the same type); ``condition``
+    over those aggregates decides whether the customer is flagged and
+    ``triggered`` dates the flag.  Aggregates are combined map-side, so a
+    customer with many events is never gathered in one place.  A rule with
+    ``enabled=False`` is skipped.
+    """
+
+    flag_type: str
+    priority: str
+    aggregates: Callable[[dt.datetime], dict[str, Column]]
+    condition: Callable[[dt.datetime], Column]
+    triggered: Callable[[dt.datetime], Column]
+    events: Callable[[dt.datetime], Column] | None = None
+    enabled: bool = True
+
+
+def run_custom_rules(events: DataFrame, rules: Sequence[AudienceRule], as_of: dt.datetime) -> DataFrame:
+    """Flags of every enabled rule over ``events`` (customer_id, event_date, event_type, ...)."""
+    e = events.where(F.col("event_date") <= _ts(as_of))
+    if "previous_event_date" not in e.columns:
+        keyed = e.withColumn("_key", F.concat_ws("|", F.col("customer_id").cast("string"), "event_type"))
+        e = previous_time(keyed.withColumnRenamed("event_date", "t"), "_key", "t") \
+            .withColumnRenamed("t", "event_date").withColumnRenamed("previous_t", "previous_event_date").drop("_key")
+    out = None
+    for rule in rules:
+        if not rule.enabled:
+            continue
+        scope = e if rule.events is None else e.where(rule.events(as_of))
+        aggs = rule.aggregates(as_of)
+        g = scope.groupBy("customer_id").agg(*[c.alias(n) for n, c in aggs.items()])
+        g = g.where(rule.condition(as_of))
+        f = _flags(g.withColumn("_t", rule.triggered(as_of)), rule.flag_type, rule.priority, F.col("_t"), *aggs)
+        out = f if out is None else out.unionByName(f)
+    if out is None:
+        return events.sparkSession.createDataFrame([], "customer_id bigint, flag_type string, "
+                                                       "triggered_date timestamp, priority string, flag_data string")
+    return out
+
+
+def _within(as_of: dt.datetime, days: int) -> Column:
+    return F.col("event_date") >= _ts(as_of) - F.make_dt_interval(F.lit(days))
+
+
+# Example rules shipped with the library: a regular visitor without a plan,
+# a visitor back after a long gap, and a disabled declarative rule.
+EXAMPLE_RULES = (
+    AudienceRule(
+        flag_type="regular_without_plan", priority="medium",
+        aggregates=lambda a: {
+            "recent_visits": F.count_if((F.col("event_type") == "checkin") & _within(a, 60)),
+            "plan_starts": F.count_if(F.col("event_type") == "membership_started"),
+            "last_visit": F.max(F.when(F.col("event_type") == "checkin", F.col("event_date")))},
+        condition=lambda a: (F.col("recent_visits") >= 8) & (F.col("plan_starts") == 0),
+        triggered=lambda a: F.col("last_visit")),
+    AudienceRule(
+        flag_type="back_after_gap", priority="high",
+        events=lambda a: F.col("event_type") == "checkin",
+        aggregates=lambda a: {
+            "last_visit": F.max("event_date"),
+            "gap_days": F.max_by(F.datediff(F.to_date("event_date"), F.to_date("previous_event_date")),
+                                 F.struct("event_date", "previous_event_date"))},
+        condition=lambda a: (F.col("last_visit") >= _ts(a) - F.expr("INTERVAL 7 DAYS")) & (F.col("gap_days") >= 90),
+        triggered=lambda a: F.col("last_visit")),
+    AudienceRule(
+        flag_type="plan_ended_recently", priority="low", enabled=False,
+        events=lambda a: F.col("event_type") == "membership_cancelled",
+        aggregates=lambda a: {"last_end": F.max("event_date")},
+        condition=lambda a: F.col("last_end") >= _ts(a) - F.expr("INTERVAL 30 DAYS"),
+        triggered=lambda a: F.col("last_end")),
+)
+
+
+def custom_rules(spark: SparkSession, base: str, as_of: dt.datetime = config.AS_OF,
+                 rules: Sequence[AudienceRule] = EXAMPLE_RULES) -> DataFrame:
+    """Run user-supplied audience rules over visit and plan events."""
+    visits, contracts = read_table(spark, base, "visits"), read_table(spark, base, "contracts")
+    v = checkins(visits).where(F.col("customer_id").isNotNull()).select(
+        "customer_id", F.col("checkin_datetime").alias("event_date"), F.lit("checkin").alias("event_type"))
+    c = contracts.where(F.col("owner_id").isNotNull())
+    started = c.where(F.col("start_date").isNotNull()).select(
+        F.col("owner_id").alias("customer_id"), midnight(F.col("start_date")).alias("event_date"),
+        F.lit("membership_started").alias("event_type"))
+    ended = c.where((F.col("status") == "END") & F.col("end_date").isNotNull()).select(
+        F.col("owner_id").alias("customer_id"), midnight(F.col("end_date")).alias("event_date"),
+        F.lit("membership_cancelled").alias("event_type"))
+    return run_custom_rules(v.unionByName(started).unionByName(ended), rules, _as_timestamp(as_of))

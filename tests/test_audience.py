@@ -73,3 +73,38 @@ def test_exports_key_by_email(spark):
     tags = {(r.subscriber_hash, r.tag) for r in export_tags(flags, patrons).collect()}
     h = hashlib.md5(b"ana@example.com").hexdigest()
     assert tags == {(h, "first-visit-offer"), (h, "first-visit-offer-sent")}
+
+
+def test_custom_rules_match_brute_force(spark):
+    from belay.plans.audience import EXAMPLE_RULES, run_custom_rules
+
+    d = dt.datetime
+    rows = [(1, d(2025, 1, 1), "checkin"), (1, d(2025, 6, 28), "checkin"),        # back after 178 days
+            (2, d(2025, 6, 1), "checkin"), (2, d(2025, 6, 29), "checkin"),         # gap of 28 days
+            (3, d(2025, 2, 1), "checkin"), (3, d(2025, 6, 29), "checkin"), (3, d(2025, 6, 29), "checkin"),
+            (4, d(2025, 7, 5), "checkin"), (4, d(2024, 1, 1), "checkin")]          # latest after as_of
+    rows += [(5, d(2025, 6, 1) + dt.timedelta(days=k), "checkin") for k in range(9)]
+    rows += [(6, d(2025, 6, 1) + dt.timedelta(days=k), "checkin") for k in range(9)]
+    rows += [(6, d(2024, 3, 1), "membership_started")]
+    events = spark.createDataFrame(rows, "customer_id bigint, event_date timestamp, event_type string")
+    got = {(r.customer_id, r.flag_type) for r in run_custom_rules(events, EXAMPLE_RULES, AS_OF).collect()}
+
+    def brute():
+        out = set()
+        by = {}
+        for c, t, kind in rows:
+            if t <= AS_OF:
+                by.setdefault(c, []).append((t, kind))
+        for c, ev in by.items():
+            visits = sorted(t for t, k in ev if k == "checkin")
+            starts = [t for t, k in ev if k == "membership_started"]
+            recent = [t for t in visits if t >= AS_OF - dt.timedelta(days=60)]
+            if len(recent) >= 8 and not starts:
+                out.add((c, "regular_without_plan"))
+            if visits and visits[-1] >= AS_OF - dt.timedelta(days=7):
+                earlier = [t for t in visits if t < visits[-1]]
+                if earlier and (visits[-1].date() - earlier[-1].date()).days >= 90:
+                    out.add((c, "back_after_gap"))
+        return out
+
+    assert got == brute()
