@@ -10,7 +10,7 @@ from belay.functions.contacts import (email_key, email_norm, is_missing_contact,
 from belay.functions.edit import indel_distance
 from belay.functions.hashing import ab_basis, ab_group_of
 from belay.operators.forest import forest_roots
-from belay.operators.similarity import candidate_pairs
+from belay.operators.similarity import candidate_pairs, candidate_pairs_shorter
 from belay.plans.common import checkins
 from belay.plans.visits import parse_transfers
 from belay.sources.sinks import store
@@ -239,7 +239,9 @@ def match_names(names: DataFrame, patrons: DataFrame) -> DataFrame:
     Fuzzy: round(100 * (1 - indel / (len a + len b))) >= 80 on lower-cased
     full names.  Fuzzy candidates come from lossless segment blocking (the
     score bound caps the indel distance at 0.41 of the longer name), so the
-    pandas scorer only sees a bounded number of pairs per name.
+    pandas scorer only sees a bounded number of pairs per name.  The
+    unmatched names are always the probing side, whichever string is
+    longer, so the large patron side is only cut into segments.
     """
     n = names.select("purchaser_name").where(F.col("purchaser_name").isNotNull()).distinct()
     first_word = F.lower(F.substring_index(strip(F.col("purchaser_name")), " ", 1))
@@ -260,12 +262,15 @@ def match_names(names: DataFrame, patrons: DataFrame) -> DataFrame:
     k = lambda L: F.floor(L * 41 / 100).cast("int")
     part = lambda L: F.floor(L * 241 / 159).cast("int")
     c1 = candidate_pairs(probe, "id", "blk", "text", "L", k, part, index_df=pat)
-    c2 = candidate_pairs(pat, "id", "blk", "text", "L", k, part, index_df=probe) \
-        .select(F.col("right_id").alias("left_id"), F.col("left_id").alias("right_id"))
+    c2 = candidate_pairs_shorter(probe, pat, "id", "blk", "text", "L", k, part)
     cand = c1.unionByName(c2).distinct()
     cand = cand.join(probe.select(F.col("id").alias("left_id"), F.col("text").alias("a")), "left_id") \
         .join(pat.select(F.col("id").alias("right_id"), F.col("text").alias("b")), "right_id")
     total = F.length("a") + F.length("b")
+    # Indel distance is at least the Levenshtein distance, so pairs whose
+    # (JVM-side, early-exit) Levenshtein distance already breaks the score
+    # bound 200 * d <= 41 * total never reach the Python scorer.
+    cand = cand.where(F.lit(200) * F.levenshtein("a", "b") <= F.lit(41) * total)
     scored = cand.withColumn("_d", indel_distance(F.col("a"), F.col("b"))) \
         .withColumn("score", F.bround(F.lit(100.0) * (1 - F.col("_d") / total), 0).cast("int")) \
         .where(F.col("score") >= _NAME_SCORE_MIN)
