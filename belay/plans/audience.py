@@ -824,3 +824,75 @@ def custom_rules(spark: SparkSession, base: str, as_of: dt.datetime = config.AS_
         F.col("owner_id").alias("customer_id"), midnight(F.col("end_date")).alias("event_date"),
         F.lit("membership_cancelled").alias("event_type"))
     return run_custom_rules(v.unionByName(started).unionByName(ended), rules, _as_timestamp(as_of))
+
+
+# ---------------------------------------------------------------- flag reports
+
+def flag_overlap(spark: SparkSession, base: str, as_of: dt.datetime = config.AS_OF) -> DataFrame:
+    """Flags and distinct customers per type, and how many customers hold 1, 2, ... types.
+
+    Rows with ``kind`` 'type' are per flag type; rows with ``kind``
+    'holding' count customers by the number of types they hold.
+    """
+    flags = evaluate_rules(spark, base, _as_timestamp(as_of))
+    per_type = flags.groupBy("flag_type").agg(F.count(F.lit(1)).alias("flags"),
+                                              F.countDistinct("customer_id").alias("customers"))
+    per_customer = flags.groupBy("customer_id").agg(F.countDistinct("flag_type").alias("types"))
+    holding = per_customer.groupBy("types").agg(F.count(F.lit(1)).alias("customers"))
+    return per_type.select(F.lit("type").alias("kind"), "flag_type", F.lit(None).cast("bigint").alias("types"),
+                           "flags", "customers").unionByName(
+        holding.select(F.lit("holding").alias("kind"), F.lit(None).cast("string").alias("flag_type"),
+                       F.col("types").cast("bigint").alias("types"), F.lit(None).cast("bigint").alias("flags"),
+                       "customers"))
+
+
+def experiment_audit(spark: SparkSession, base: str, as_of: dt.datetime = config.AS_OF) -> DataFrame:
+    """Entrants per experiment group and entry flag, and flags whose group contradicts their type.
+
+    A first-visit offer belongs to group A and a second-visit offer to B;
+    ``mismatched`` counts entries whose recorded group says otherwise.
+    """
+    as_of = _as_timestamp(as_of)
+    flags = evaluate_rules(spark, base, as_of)
+    entries = enroll_experiments(None, flags, as_of)
+    expected = F.when(F.col("flag_type") == "first_visit_offer", "A") \
+        .when(F.col("flag_type") == "second_visit_offer", "B")
+    return entries.groupBy("experiment", "ab_group", "flag_type").agg(
+        F.count(F.lit(1)).alias("entrants"),
+        F.count_if(expected.isNotNull() & (F.col("ab_group") != expected)).alias("mismatched"))
+
+
+def event_outbox(spark: SparkSession, base: str, as_of: dt.datetime = config.AS_OF, days: int = 7) -> DataFrame:
+    """Timeline events of the last ``days`` days for customers with an email, as outbox rows.
+
+    The event name is the event type in title case; the row carries the
+    event payload for the marketing profile it is sent to.
+    """
+    as_of = _as_timestamp(as_of)
+    t = timeline(spark, base).where((F.col("event_date") <= _ts(as_of))
+                                    & (F.col("event_date") > _ts(as_of) - F.make_dt_interval(F.lit(days))))
+    c = _contacts(read_table(spark, base, "patrons")).where(F.col("email").isNotNull())
+    j = t.join(c.select("customer_id", "email"), "customer_id")
+    name = F.initcap(F.regexp_replace("event_type", "_", " "))
+    return j.select("customer_id", "email", name.alias("event_name"), "event_date", "event_source",
+                    F.col("event_data").alias("properties"))
+
+
+def flag_delivery_check(spark: SparkSession, base: str, as_of: dt.datetime = config.AS_OF) -> DataFrame:
+    """For each flag: every message delivered to the customer's address, or a marker row.
+
+    Delivery comes from mail webhooks matched on the lower-cased address;
+    ``status`` is 'delivered', 'no_email_sent' (address known, nothing
+    delivered) or 'no_address'.
+    """
+    flags = evaluate_rules(spark, base, _as_timestamp(as_of)).select("customer_id", "flag_type", "triggered_date")
+    c = _contacts(read_table(spark, base, "patrons")).select("customer_id", "email")
+    mail = read_table(spark, base, "mail_webhooks").where(F.col("raw_event.event") == "delivered").select(
+        email_key(F.col("raw_event.email")).alias("email"), F.col("raw_event.sg_message_id").alias("message_id"),
+        F.timestamp_seconds("raw_event.timestamp").alias("delivered_at"))
+    sent = mail.groupBy("email", "message_id").agg(F.min("delivered_at").alias("delivered_at"))
+    j = flags.join(c, "customer_id", "left").join(sent, "email", "left")
+    status = F.when(F.col("email").isNull(), "no_address").when(F.col("message_id").isNull(), "no_email_sent") \
+        .otherwise("delivered")
+    return j.select("customer_id", "flag_type", "triggered_date", "email", "message_id", "delivered_at",
+                    status.alias("status"))
