@@ -36,7 +36,7 @@ from belay.plans.memberships import active_membership_flag, active_on, roster, t
 from belay.plans.parties import party_attendee_flag, party_headcount_flag, party_host_flag
 from belay.plans.revenue import categorize, pos_sale_rows
 from belay.plans.visits import parse_transfers
-from belay.sources.sinks import read_current, warehouse, write_table
+from belay.sources.sinks import read_current, read_log, warehouse, write_run_partition, write_table
 from belay.sources.tables import read_table
 
 FLAG_COLUMNS = ["customer_id", "flag_type", "triggered_date", "priority", "flag_data"]
@@ -493,17 +493,21 @@ def flag_set_events(flags: DataFrame, as_of: dt.datetime | None = None) -> DataF
 
 
 def log_flag_events(flags: DataFrame, out: str | None = None, as_of: dt.datetime | None = None) -> DataFrame:
-    """Append a flag_set event per flag to the stored flag event log; return the flags."""
+    """Append a flag_set event per flag to the flag event log (one partition per run day)."""
     spark = flags.sparkSession
     root = out.rstrip("/") if out else warehouse(spark)
-    events = flag_set_events(flags, as_of or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
-    old = read_current(spark, root, "flag_events")
-    write_table(events if old is None else old.unionByName(events), root, "flag_events")
+    when = as_of or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    write_run_partition(flag_set_events(flags, when), root, "flag_events", when.date())
     return flags
 
 
-def enroll_experiments(entries: DataFrame | None, flags: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """One entry per customer and experiment for flags carrying a group; the first entry stands."""
+def enroll_experiments(entries: DataFrame | None, flags: DataFrame, as_of: dt.datetime,
+                       only_new: bool = False) -> DataFrame:
+    """One entry per customer and experiment for flags carrying a group; the first entry stands.
+
+    Returns the stored entries plus the new ones, or with ``only_new`` just
+    the new ones (to append to the log).
+    """
     exp = F.coalesce(*[F.when(F.col("flag_type") == k, F.lit(v)) for k, v in EXPERIMENTS.items()])
     cand = flags.where(F.col("flag_type").isin(*EXPERIMENTS)).select(
         "customer_id", exp.alias("experiment"), F.get_json_object("flag_data", "$.ab_group").alias("ab_group"),
@@ -511,30 +515,36 @@ def enroll_experiments(entries: DataFrame | None, flags: DataFrame, as_of: dt.da
     cand = latest_per_key(cand, ["customer_id", "experiment"], ["entered_at", "flag_type"], newest=False)
     if entries is None:
         return cand
-    return entries.unionByName(cand.join(entries.select("customer_id", "experiment"),
-                                         ["customer_id", "experiment"], "left_anti"))
+    fresh = cand.join(entries.select("customer_id", "experiment"), ["customer_id", "experiment"], "left_anti")
+    return fresh if only_new else entries.unionByName(fresh)
 
 
 def audience_run(spark: SparkSession, base: str, as_of: dt.datetime = config.AS_OF,
                  out: str | None = None) -> DataFrame:
     """Evaluate every rule, merge and expire flags, log flag events, enroll experiments.
 
-    Cooldowns read the stored flag event log; the merged flag table, the
-    grown event log and the experiment table are written as new versions
-    under ``out`` (or the warehouse).  Returns the current flags.
+    Cooldowns read the flag event log (earlier run days); the merged flag
+    table is written as a new version, and the run's flag_set events and
+    new experiment entries as that day's partitions of their append-only
+    logs, under ``out`` (or the warehouse).  Rerunning a day replaces only
+    that day's rows.  Returns the current flags.
     """
     as_of = _as_timestamp(as_of)
     root = out.rstrip("/") if out else warehouse(spark)
-    history = read_current(spark, root, "flag_events")
+    history = read_log(spark, root, "flag_events")
+    if history is not None:
+        history = history.where(F.col("run_date") != F.lit(as_of.date()))
     new = evaluate_rules(spark, base, as_of, history)
     new_path = write_table(new, root, "flags_new")
     new = spark.read.parquet(new_path)
     merged = merge_and_expire(read_current(spark, root, "flags"), new, as_of)
     flags_path = write_table(merged, root, "flags")
-    events = flag_set_events(new, as_of)
-    write_table(events if history is None else history.unionByName(events), root, "flag_events")
-    entries = enroll_experiments(read_current(spark, root, "experiment_entries"), new, as_of)
-    write_table(entries, root, "experiment_entries")
+    write_run_partition(flag_set_events(new, as_of), root, "flag_events", as_of.date())
+    entries = read_log(spark, root, "experiment_entries")
+    if entries is not None:
+        entries = entries.where(F.col("run_date") != F.lit(as_of.date())).drop("run_date")
+    fresh = enroll_experiments(entries, new, as_of, only_new=True)
+    write_run_partition(fresh, root, "experiment_entries", as_of.date())
     return spark.read.parquet(flags_path)
 
 

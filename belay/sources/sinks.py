@@ -77,3 +77,27 @@ def store(df: DataFrame, name: str, out: str | None = None,
     root = out.rstrip("/") if out else warehouse(spark)
     version = write_table(df, root, name, as_of=as_of, partition_by=partition_by)
     return spark.read.parquet(version).select(*df.columns)
+
+
+def write_run_partition(df: DataFrame, root: str, name: str, run_date: dt.date) -> str:
+    """Append-only logs: write one run's rows as the ``run_date=`` partition of ``name``.
+
+    Only that partition is replaced (dynamic partition overwrite), so a
+    rerun of the same day rewrites its own rows and never touches earlier
+    days; the log grows by one partition per run instead of being rewritten.
+    """
+    path = f"{root}/{name}"
+    (df.withColumn("run_date", F.lit(run_date)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("run_date").parquet(path))
+    return path
+
+
+def read_log(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    """All partitions of an append-only log, or None before its first run."""
+    path = f"{root}/{name}"
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return None
+    return spark.read.parquet(path)

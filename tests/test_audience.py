@@ -108,3 +108,25 @@ def test_custom_rules_match_brute_force(spark):
         return out
 
     assert got == brute()
+
+
+def test_audience_run_twice_is_idempotent_and_cooldown_applies_next_day(spark, small_dir):
+    import tempfile
+
+    from belay.plans.audience import audience_run
+    from belay.sources.sinks import read_log
+
+    out = tempfile.mkdtemp(prefix="belay-audience-test-")
+    first = sorted(tuple(r) for r in audience_run(spark, small_dir, AS_OF, out=out)
+                   .select("customer_id", "flag_type").collect())
+    again = sorted(tuple(r) for r in audience_run(spark, small_dir, AS_OF, out=out)
+                   .select("customer_id", "flag_type").collect())
+    assert first == again
+    log = read_log(spark, out, "flag_events")
+    assert log.count() == log.select("customer_id", "flag_type", "run_date").distinct().count()
+    # The next day, cooled-down flags are not set again.
+    audience_run(spark, small_dir, AS_OF + dt.timedelta(days=1), out=out)
+    day2 = read_log(spark, out, "flag_events").where("run_date = '2025-07-01'")
+    repeated = day2.join(log.where("run_date = '2025-06-30'"), ["customer_id", "flag_type"]) \
+        .where("flag_type <> 'active_membership'")
+    assert repeated.count() == 0
