@@ -101,3 +101,45 @@ def read_log(spark: SparkSession, root: str, name: str) -> DataFrame | None:
     if not fs.exists(p):
         return None
     return spark.read.parquet(path)
+
+
+BUCKET_COLUMN = "_bucket"
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def merge_into_buckets(batch: DataFrame, path: str, keys: list[str],
+                       combine, buckets: int = 64) -> None:
+    """Merge a batch into a keyed table stored in hash buckets of its key.
+
+    Only the buckets that hold a key of the batch are read, merged with
+    ``combine(stored_rows_or_None, batch_rows)`` and replaced (dynamic
+    partition overwrite), so a micro-batch costs the size of its buckets,
+    not of the table.  The merged rows are checkpointed before the write so
+    the write never reads the folder it replaces.  ``combine`` must be
+    idempotent (keep-last, min, max, OR), which makes a replayed batch
+    harmless.
+    """
+    spark = batch.sparkSession
+    b = batch.withColumn(BUCKET_COLUMN, F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)))
+    b = b.checkpoint()
+    touched = [r[0] for r in b.select(BUCKET_COLUMN).distinct().collect()]
+    if not touched:
+        return
+    stored = None
+    if _exists(spark, path):
+        stored = spark.read.parquet(path).where(F.col(BUCKET_COLUMN).isin(touched))
+    merged = combine(stored, b).checkpoint()
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(BUCKET_COLUMN).parquet(path))
+
+
+def read_buckets(spark: SparkSession, path: str) -> DataFrame | None:
+    """The whole bucketed table, without its bucket column."""
+    if not _exists(spark, path):
+        return None
+    return spark.read.parquet(path).drop(BUCKET_COLUMN)
