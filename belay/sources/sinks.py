@@ -133,7 +133,7 @@ def merge_into_buckets(batch: DataFrame, path: str, keys: list[str],
     stored = None
     if _exists(spark, path):
         stored = spark.read.parquet(path).where(F.col(BUCKET_COLUMN).isin(touched))
-    merged = combine(stored, b).checkpoint()
+    merged = combine(stored, b).repartition(F.col(BUCKET_COLUMN)).checkpoint()
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET_COLUMN).parquet(path))
 
