@@ -10,7 +10,7 @@ UTC = "UTC"
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "belay") -> SparkSession:
+                  app_name: str = "belay", driver_memory: str | None = None) -> SparkSession:
     """A session configured the way the jobs expect: UTC, adaptive execution.
 
     On a cluster, leave ``master`` to the launcher and size
@@ -25,10 +25,18 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.ui.enabled", "false")
+        # A long-lived driver (streams, many jobs in one session) must not
+        # wait half an hour for a JVM GC before shuffle files, broadcasts
+        # and checkpoints of finished jobs are cleaned up.
+        .config("spark.cleaner.periodicGC.interval", "2min")
         .config("spark.ui.showConsoleProgress", "false")
     )
     if master:
         builder = builder.master(master)
+    if driver_memory:
+        # In local mode the driver JVM is the whole cluster; this only takes
+        # effect when the session starts its own JVM.
+        builder = builder.config("spark.driver.memory", driver_memory)
     return builder.getOrCreate()
 
 
