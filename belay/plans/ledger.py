@@ -69,9 +69,8 @@ BIRTHDAY_STAGES = (
     ("Birthday Party- non-member", "second payment"),
     ("Birthday Party- Member", "second payment"),
     ("Birthday Party- additional participant", "second payment"),
-    ("[Calendly] Basin 2 Hour Birthday", "initial payment"),
+    ("2 Hour Birthday", "initial payment"),
     ("Birthday Party Rental- 2 hours", "initial payment"),
-    ("Basin 2 Hour Birthday Party Rental", "initial payment"),
 )
 # Fitness classes: description pattern and label (last match wins).
 FITNESS_LABELS = (
