@@ -565,19 +565,35 @@ def diff_flag_state(desired: DataFrame, current: DataFrame, as_of: dt.datetime)
 
 
 def flag_state_diff(spark: SparkSession, base: str, as_of: dt.datetime = config.AS_OF,
-                    current: DataFrame | None = None) -> DataFrame:
+                    current: DataFrame | None = None, out: str | None = None) -> DataFrame:
     """Tags to set and clear so the synced state matches today's flags.
 
-    ``current`` is the synced (customer_id, tag) state; by default it is
-    the state a sync left yesterday, i.e. the flags the rules gave one day
-    before ``as_of``.
+    ``current`` is the synced (customer_id, tag) state.  By default it is
+    the state the last earlier run day left in the ``synced_tags`` log under
+    ``out`` (or the warehouse), and before the first sync the state a sync
+    left yesterday: the flags the rules gave one day before ``as_of``.  The
+    desired state is stored as this day's ``synced_tags`` partition and the
+    changes as this day's ``tag_history`` partition, so rerunning a day
+    recomputes the same changes against the same earlier state.
     """
     as_of = _as_timestamp(as_of)
-    desired = evaluate_rules(spark, base, as_of).select("customer_id", tag_of(F.col("flag_type")).alias("tag"))
+    day = as_of.date()
+    root = out.rstrip("/") if out else warehouse(spark)
+    desired = evaluate_rules(spark, base, as_of).select("customer_id", tag_of(F.col("flag_type")).alias("tag")) \
+        .distinct()
+    if current is None:
+        synced = read_log(spark, root, "synced_tags")
+        if synced is not None:
+            last = synced.where(F.col("run_date") < F.lit(day)).agg(F.max("run_date")).first()[0]
+            if last is not None:
+                current = synced.where(F.col("run_date") == F.lit(last)).select("customer_id", "tag")
     if current is None:
         current = evaluate_rules(spark, base, as_of - dt.timedelta(days=1)) \
             .select("customer_id", tag_of(F.col("flag_type")).alias("tag"))
-    return diff_flag_state(desired, current, as_of)
+    changes = diff_flag_state(desired, current, as_of).checkpoint()
+    write_run_partition(changes, root, "tag_history", day)
+    write_run_partition(desired, root, "synced_tags", day)
+    return changes
 
 
 # ---------------------------------------------------------------- outboxes

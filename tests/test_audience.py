@@ -130,3 +130,18 @@ def test_audience_run_twice_is_idempotent_and_cooldown_applies_next_day(spark, s
     repeated = day2.join(log.where("run_date = '2025-06-30'"), ["customer_id", "flag_type"]) \
         .where("flag_type <> 'active_membership'")
     assert repeated.count() == 0
+
+
+def test_flag_state_diff_reruns_a_day_against_the_same_earlier_state(spark, small_dir):
+    import tempfile
+
+    from belay.plans.audience import flag_state_diff
+
+    out = tempfile.mkdtemp(prefix="belay-diff-test-")
+    first = sorted(tuple(r) for r in flag_state_diff(spark, small_dir, AS_OF, out=out).collect())
+    again = sorted(tuple(r) for r in flag_state_diff(spark, small_dir, AS_OF, out=out).collect())
+    assert first == again
+    # Against an empty synced state every desired tag is set and nothing is cleared.
+    nxt = flag_state_diff(spark, small_dir, AS_OF, out=out,
+                          current=spark.createDataFrame([], "customer_id bigint, tag string"))
+    assert {r.action for r in nxt.collect()} <= {"set"}
