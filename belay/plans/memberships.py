@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from belay import config
-from belay.functions.dates import elapsed_days, midnight, month_of
+from belay.functions.dates import midnight, month_of
 from belay.functions.money import MONEY, money_sum
 from belay.functions.text import contains_any
 from belay.operators.intervals import active_counts_by_day

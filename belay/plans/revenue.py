@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from belay import config
-from belay.functions.dates import elapsed_days, epoch_date, iso_timestamp, month_of
+from belay.functions.dates import iso_timestamp, month_of
 from belay.functions.money import MONEY, cents_to_money, money_sum, pre_tax
-from belay.functions.text import contains_any, first_match
+from belay.functions.text import first_match
 from belay.operators.asof import nearest_earlier_match
 from belay.plans.common import (card_sales, completed_orders, latest_pos_payments,
                                 pos_revenue, succeeded_refunds)
