@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import shutil
 import tempfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 UTC = "UTC"
+_shipped: set[str] = set()
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
@@ -46,6 +49,20 @@ def ensure_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", UTC)
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the executors, whose Python workers import it.
+
+    Nothing has to be installed there.  Done once per application.
+    """
+    sc = spark.sparkContext
+    package = Path(__file__).parent
+    if sc.applicationId in _shipped or not package.is_dir():
+        return
+    target = Path(tempfile.mkdtemp(prefix="belay-package-")) / package.name
+    sc.addPyFile(shutil.make_archive(str(target), "zip", package.parent, package.name))
+    _shipped.add(sc.applicationId)
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from belay.session import ensure_utc
+from belay.session import ensure_utc, ship_package
 
 _MONEY = "struct<amount: bigint>"
 
@@ -87,6 +87,7 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     Column pruning and filters applied later reach the Parquet scan.
     """
     ensure_utc(spark)
+    ship_package(spark)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base, name))
 
 
