@@ -214,6 +214,17 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: str = "0.8") ->
         .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False)))
 
 
+def without_near_duplicates(docs: DataFrame, **options) -> DataFrame:
+    """One row of ``docs`` for each group of near duplicates: that of its least doc_id.
+
+    Of rows that repeat a doc_id one stays.  Rows without a doc_id stay, one
+    for each different text.
+    """
+    kept = near_duplicates(docs, **options).where("kept").select("doc_id").distinct()
+    named = docs.where("doc_id is not null").join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return named.unionByName(docs.where("doc_id is null").dropDuplicates(["text"]))
+
+
 def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
     """Near-duplicate groups of all documents at 85 % shared five-word shingles."""
     return near_duplicates(read_rows(spark, base, "documents"), width=5, similarity="0.85")

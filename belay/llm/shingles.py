@@ -1,13 +1,14 @@
-"""Words, shingle sets and minimum hashes of whole texts, a column of texts at a time."""
+"""Whole texts a column at a time: filters, words, shingle sets and minimum hashes."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import DataFrame
 
 # Odd multipliers of a fixed generator: the same in every task and run.
 _GENERATOR = np.random.default_rng(20240501)
@@ -28,6 +29,18 @@ def slices(texts: pa.Array, most: int = _SLICE_BYTES) -> Iterator[tuple[int, int
         yield start, len(sizes)
 
 
+def keep_texts(docs: DataFrame, wanted: Callable[[pa.Array], np.ndarray]) -> DataFrame:
+    """The rows of ``docs`` whose whole text ``wanted`` accepts, with all their columns."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, end in slices(batch["text"]):
+                part = batch.slice(start, end - start)
+                yield part.filter(pa.array(wanted(part["text"])))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread every bit of 64-bit values over all bits."""
     x = (x ^ (x >> np.uint64(31))) * np.uint64(0x7FB5D329728EA185)
