@@ -27,7 +27,7 @@ from belay.llm.shingles import keep_texts, slices
 
 CHAIN = 64  # words of a text are tagged together in runs of this length
 BEGINNINGS = range(3, 10)  # lengths of word beginnings that are features
-SAMPLE = 2500  # texts of each class that the model is fitted on at most
+SAMPLE = 2000  # texts of each class that the model is fitted on at most
 SAMPLE_BYTES = 32768  # longer texts are not fitted on (but scored whole)
 EVIDENCE = 1.5  # least log odds, two standard errors below the estimate, of a toxic word family
 MARKS = string.punctuation + "«»„“”‘’…–—¿¡"
@@ -82,13 +82,13 @@ def marginals(scores: np.ndarray, chains: Chains, steps: np.ndarray) -> tuple[np
     ahead[0] = odds[0] * enter
     for t in range(1, CHAIN):
         ahead[t] = odds[t] * (ahead[t - 1] * stay + enter) / (ahead[t - 1] * leave + 1)
+    pairs = np.zeros(3)
     for t in range(CHAIN - 2, -1, -1):
         later = odds[t + 1] * back[t + 1]
         back[t] = np.where(real[t + 1], (stay * later + leave) / (enter * later + 1), 1.0)
-    later, before = (odds * back)[1:], ahead[:-1]
-    pairs = np.array([enter * later, before * leave, before * stay * later])
-    pairs = (pairs / (1 + pairs.sum(axis=0)) * real[1:]).sum(axis=(1, 2))
-    both = (ahead * back)[chains.column, chains.row]
+        step = np.array([enter * later, ahead[t] * leave, ahead[t] * stay * later])
+        pairs += (step / (1 + step.sum(axis=0)) * real[t + 1]).sum(axis=1)
+    both = ahead[chains.column, chains.row] * back[chains.column, chains.row]
     return both / (1 + both), pairs
 
 
@@ -139,7 +139,7 @@ def labelled_words(codes: np.ndarray, counts: np.ndarray, toxic: np.ndarray, wor
     words, so copies of one text are no more evidence than the text.
     """
     bad = np.repeat(toxic == 1, counts)
-    before = np.concatenate(([0], codes[:-1]))
+    before = np.concatenate(([0], codes))[:-1]
     seen = []
     for side in (bad, ~bad):
         contexts = np.unique(before[side].astype(np.int64) * sizes[0] + codes[side]) % sizes[0]
@@ -165,12 +165,16 @@ def fit_document_score(rows: np.ndarray, toxic: np.ndarray, weight: np.ndarray)
 def fit_toxicity(texts: pa.Array, toxic: np.ndarray, share: float, turns: int = 40) -> ToxicityModel:
     """Fit on labelled texts; ``share`` is that of toxic documents among all labelled ones."""
     codes, words, counts = words_of(texts)
+    # Only what occurs in toxic texts can be evidence, so other features are never kept.
     names: dict[str, int] = {}
-    own, flat = array("q"), array("q")
+    for i in np.unique(codes[np.repeat(toxic == 1, counts)]).tolist():
+        for f in features(words[i]):
+            names.setdefault(f, len(names))
+    own, flat = array("i"), array("i")
     for w in words:
-        found = features(w)
+        found = [names[f] for f in features(w) if f in names]
         own.append(len(found))
-        flat.extend(names.setdefault(f, len(names)) for f in found)
+        flat.extend(found)
     word, feature = np.repeat(np.arange(len(words)), np.array(own, dtype=np.int64)), np.array(flat, dtype=np.int64)
     tags, known = labelled_words(codes, counts, toxic, word, feature, (max(len(words), 1), len(names)))
     word, feature = word[known[feature]], feature[known[feature]]
