@@ -51,7 +51,7 @@ def _repeated_words(joined: np.ndarray, starts: np.ndarray, opening: np.ndarray)
 def text_statistics(texts: pa.Array) -> np.ndarray:
     """One row per text with the logarithms of its ``STATISTICS``; an empty text has zeros only."""
     out = [np.empty((0, len(STATISTICS)))]
-    for start, end in slices(texts):
+    for start, end in slices(texts, 1 << 20):
         part = pc.fill_null(texts.slice(start, end - start), "")
         sizes = pc.binary_length(part).to_numpy(zero_copy_only=False).astype(np.int64)
         # One space behind each text keeps its last word apart from the next text.

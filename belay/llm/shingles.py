@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 # Odd multipliers of a fixed generator: the same in every task and run.
 _GENERATOR = np.random.default_rng(20240501)
 _STEPS = _GENERATOR.integers(0, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_SLICE_BYTES = 8 << 20
+_SLICE_BYTES = 4 << 20
 
 
 def slices(texts: pa.Array, most: int = _SLICE_BYTES) -> Iterator[tuple[int, int]]:
