@@ -31,7 +31,7 @@ from belay.llm.common import read_rows
 from belay.llm.shingles import slices
 
 MARK = "▁"  # stands for a space
-MEMORY = 800_000  # words whose pieces a Python worker remembers
+MEMORY = 250_000  # words whose pieces a Python worker remembers
 
 
 @dataclass
