@@ -1,7 +1,7 @@
 """Keep one row per key.
 
-Both helpers are hash aggregates, so Spark combines map-side before the
-shuffle and a key with many copies never lands whole in one task.
+Both helpers are aggregates, so Spark combines map-side before the shuffle
+and a key with many copies never lands whole in one task.
 """
 
 from __future__ import annotations

@@ -23,13 +23,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from belay import config
-from belay.functions.contacts import email_key, is_missing_contact, last_ten_digits, name_norm
+from belay.functions.contacts import email_key, is_missing_contact, last_ten_digits, name_norm, strip
 from belay.functions.dates import midnight
 from belay.functions.hashing import ab_basis, ab_group_of
 from belay.operators.dedupe import latest_per_key
 from belay.operators.sequence import previous_time
 from belay.plans.common import card_sales, checkins, latest_pos_payments
-from belay.plans.consent import keyword_actions
 from belay.plans.graph import shared_passes
 from belay.plans.identity import inherit_parent_contact
 from belay.plans.memberships import active_membership_flag, active_on, roster, trial_purchase_flag, winback_flag
@@ -192,7 +191,7 @@ def timeline(spark: SparkSession, base: str) -> DataFrame:
 
 def timeline_build(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """The unified per-customer event timeline, stored partitioned by event type."""
-    root = out.rstrip("/") if out else warehouse(spark)
+    root = out.rstrip("/") if out else warehouse(spark, base)
     version = write_table(timeline(spark, base), root, "timeline", partition_by=["event_type"])
     return spark.read.parquet(version).select(*TIMELINE_COLUMNS)
 
@@ -271,8 +270,8 @@ def _offer_query(spark: SparkSession, base: str, flag_type: str, as_of: dt.datet
     t = read_table
     flags = visit_offer_flags(t(spark, base, "visits"), t(spark, base, "contracts"), t(spark, base, "patrons"),
                               _as_timestamp(as_of)).where(F.col("flag_type") == flag_type)
-    stored = log_flag_events(flags, out)
-    return stored.select(*CONTRACT_COLUMNS)
+    log_flag_events(flags, out or warehouse(spark, base), _as_timestamp(as_of), flag_type)
+    return flags.select(*CONTRACT_COLUMNS)
 
 
 def first_visit_offer(spark: SparkSession, base: str, as_of: dt.datetime = config.AS_OF,
@@ -396,10 +395,15 @@ def ready_for_membership_flag(spark: SparkSession, base: str, as_of: dt.datetime
 
 # ---------------------------------------------------------------- set segments
 
+OPT_IN_WORDS = ("opt in", "optin", "start", "unstop")
+
+
 def keyword_texters(patrons: DataFrame, messages: DataFrame) -> DataFrame:
     """Patrons whose phone matches (last ten digits) the sender of an inbound opt-in text."""
-    ins = keyword_actions(messages).where(F.col("action") == "opt_in") \
-        .select(last_ten_digits(F.col("phone")).alias("_k")).where(F.col("_k").isNotNull()).distinct()
+    body = F.lower(strip(F.col("body")))
+    opted = body.isin("y", "yes") | F.greatest(*[body.contains(w) for w in OPT_IN_WORDS])
+    ins = messages.where((F.col("direction") == "inbound") & opted) \
+        .select(last_ten_digits(F.col("from_number")).alias("_k")).where(F.col("_k").isNotNull()).distinct()
     p = patrons.select("customer_id", last_ten_digits(F.col("phone")).alias("_k"))
     return p.join(ins, "_k").select("customer_id")
 
@@ -428,12 +432,9 @@ def segment_by_sets(spark: SparkSession, base: str, as_of: dt.datetime = config.
 
 
 SEGMENT_BY_SETS_SQL = r"""
-WITH m AS (SELECT DISTINCT ON (message_sid) from_number, lower(regexp_replace(body, '^\s+|\s+$', '', 'g')) AS b
-           FROM sms_messages WHERE direction = 'inbound'),
+WITH m AS (SELECT from_number, lower(regexp_replace(body, '^\s+|\s+$', '', 'g')) AS b FROM sms_messages WHERE direction = 'inbound'),
 k AS (SELECT DISTINCT right(regexp_replace(from_number, '[^0-9]', '', 'g'), 10) AS d FROM m
-      WHERE NOT b IN ('stop', 'stopall', 'unsubscribe', 'cancel', 'end', 'quit')
-        AND (b IN ('y', 'yes') OR regexp_matches(b, '(^|[^\pL])(opt in|optin)($|[^\pL])')
-             OR regexp_matches(b, '(^|[^\pL])(start|unstop)($|[^\pL])'))),
+      WHERE b IN ('y', 'yes') OR regexp_matches(b, 'opt in|optin|start|unstop')),
 t AS (SELECT customer_id FROM patrons p JOIN k ON right(regexp_replace(p.phone, '[^0-9]', '', 'g'), 10) = k.d
       WHERE length(regexp_replace(p.phone, '[^0-9]', '', 'g')) >= 10),
 v AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY checkin_id ORDER BY ingested_at DESC) rn FROM visits) WHERE rn = 1),
@@ -486,19 +487,14 @@ def merge_and_expire(old: DataFrame | None, new: DataFrame, as_of: dt.datetime,
     return kept.where(F.col("flag_type").isin(*PERSISTENT_FLAGS) | (F.col("added_at") >= cutoff))
 
 
-def flag_set_events(flags: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
-    when = _ts(as_of) if as_of is not None else F.current_timestamp()
+def flag_set_events(flags: DataFrame, as_of: dt.datetime) -> DataFrame:
     return flags.select("customer_id", F.lit("flag_set").alias("event_type"), "flag_type",
-                        when.alias("event_date"), "flag_data")
+                        _ts(as_of).alias("event_date"), "flag_data")
 
 
-def log_flag_events(flags: DataFrame, out: str | None = None, as_of: dt.datetime | None = None) -> DataFrame:
-    """Append a flag_set event per flag to the flag event log (one partition per run day)."""
-    spark = flags.sparkSession
-    root = out.rstrip("/") if out else warehouse(spark)
-    when = as_of or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    write_run_partition(flag_set_events(flags, when), root, "flag_events", when.date())
-    return flags
+def log_flag_events(flags: DataFrame, root: str, as_of: dt.datetime, job: str) -> None:
+    """Log a flag_set event, timed ``as_of``, for each flag that ``job`` sets."""
+    write_run_partition(flag_set_events(flags, as_of), root.rstrip("/"), "flag_events", as_of.date(), job)
 
 
 def enroll_experiments(entries: DataFrame | None, flags: DataFrame, as_of: dt.datetime,
@@ -530,7 +526,7 @@ def audience_run(spark: SparkSession, base: str, as_of: dt.datetime = config.AS_
     that day's rows.  Returns the current flags.
     """
     as_of = _as_timestamp(as_of)
-    root = out.rstrip("/") if out else warehouse(spark)
+    root = out.rstrip("/") if out else warehouse(spark, base)
     history = read_log(spark, root, "flag_events")
     if history is not None:
         history = history.where(F.col("run_date") != F.lit(as_of.date()))
@@ -578,7 +574,7 @@ def flag_state_diff(spark: SparkSession, base: str, as_of: dt.datetime = config.
     """
     as_of = _as_timestamp(as_of)
     day = as_of.date()
-    root = out.rstrip("/") if out else warehouse(spark)
+    root = out.rstrip("/") if out else warehouse(spark, base)
     desired = evaluate_rules(spark, base, as_of).select("customer_id", tag_of(F.col("flag_type")).alias("tag")) \
         .distinct()
     if current is None:

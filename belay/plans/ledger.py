@@ -28,8 +28,6 @@ from belay.sources.tables import read_table
 
 # Plan size of a payment: the first keyword its description contains.
 SIZE_RULES = (
-    ("bcf family", "BCF Staff & Family"),
-    ("bcf staff", "BCF Staff & Family"),
     ("duo", "Duo"),
     ("solo", "Solo"),
     ("family", "Family"),
@@ -43,7 +41,7 @@ FREQUENCY_RULES = (
     ("founders", "monthly"),
 )
 FOUNDER_WORDS = ("founder",)
-FREE_MEMBERSHIP_WORDS = ("bcf family", "bcf staff")
+FREE_MEMBERSHIP_WORDS = ("staff",)
 
 # Day-pass labels: keyword and label; when several occur the last one wins.
 DAY_PASS_AGE_LABELS = (
@@ -210,16 +208,15 @@ def ledger_rows(intents: DataFrame, refunds: DataFrame, payments: DataFrame, ord
                 start: dt.date | None = None, end: dt.date | None = None, lookback_days: int = 7) -> DataFrame:
     """Ledger rows of the landed tables, optionally only those dated in [start, end].
 
-    Range limits on the epoch columns are pushed to the Parquet scans; the
-    sale side keeps ``lookback_days`` more days so refunds early in the
-    range still find their sale.
+    Range limits on the epoch column of sales are pushed to the Parquet scan.
+    Refunds take their categories from the whole history, so they are the
+    same in a range as in a full build.
     """
+    all_sales = categorize(card_sales(intents))
     if start is not None:
-        intents = intents.where(F.col("created") >= _epoch(start - dt.timedelta(days=lookback_days)))
-        refunds = refunds.where(F.col("created") >= _epoch(start))
+        intents = intents.where(F.col("created") >= _epoch(start))
     if end is not None:
         intents = intents.where(F.col("created") < _epoch(end + dt.timedelta(days=1)))
-        refunds = refunds.where(F.col("created") < _epoch(end + dt.timedelta(days=1)))
 
     sales = categorize(card_sales(intents))
     card = sales.select(
@@ -230,8 +227,8 @@ def ledger_rows(intents: DataFrame, refunds: DataFrame, payments: DataFrame, ord
         F.lit(None).cast("string").alias("linked_sale_id"), F.lit(None).cast("string").alias("_refund_label"))
 
     r = succeeded_refunds(refunds)
-    links = link_refunds(r, sales, lookback_days)
-    spread = spread_unlinked_refunds(links, sales).select("refund_id", "spread_category", "basis")
+    links = link_refunds(r, all_sales, lookback_days)
+    spread = spread_unlinked_refunds(links, all_sales).select("refund_id", "spread_category", "basis")
     links = links.join(spread, "refund_id", "left")
     neg = (-F.col("amount")).cast(MONEY)
     fuzzy = F.coalesce(F.col("n_candidates"), F.lit(0)) > 1
@@ -257,16 +254,21 @@ def ledger_rows(intents: DataFrame, refunds: DataFrame, payments: DataFrame, ord
     if end is not None:
         pos = pos.where(F.col("date") <= F.lit(end))
     pos = categorize(pos.withColumn("_text", F.concat_ws(" ", "item_name", "description")), text="_text")
+    # A line's tax in proportion to the part of its total that was paid.
+    total = F.col("total_amount")
+    tax = F.coalesce(F.when(F.col("line_total") != 0, F.bround(total * F.col("line_tax") / F.col("line_total"), 2)),
+                     total - pre_tax(total)).cast(MONEY)
     pos_rows = pos.select(
         "transaction_id", "date", "description", F.col("item_name").alias("name"), "total_amount",
-        F.coalesce("line_pre_tax", pre_tax(F.col("total_amount"))).alias("pre_tax_amount"),
-        F.coalesce("line_tax", (F.col("total_amount") - pre_tax(F.col("total_amount"))).cast(MONEY)).alias("tax_amount"),
+        (total - tax).cast(MONEY).alias("pre_tax_amount"), tax.alias("tax_amount"),
         "data_source", "revenue_category", "quantity",
         F.lit(None).cast("string").alias("linked_sale_id"), F.lit(None).cast("string").alias("_refund_label"))
 
     rows = card.unionByName(refund_rows).unionByName(pos_rows)
     if start is not None:
         rows = rows.where(F.col("date") >= F.lit(start))
+    if end is not None:
+        rows = rows.where(F.col("date") <= F.lit(end))
     labelled = label_rows(rows)
     labelled = labelled.withColumn(
         "sub_category", F.coalesce(F.col("_refund_label"), F.col("sub_category")))
@@ -302,7 +304,7 @@ def ledger_date_range_merge(spark: SparkSession, base: str, start: dt.date | Non
     returned.
     """
     start = start or (end - dt.timedelta(days=days))
-    root = out.rstrip("/") if out else warehouse(spark)
+    root = out.rstrip("/") if out else warehouse(spark, base)
     stored = read_current(spark, root, "ledger")
     if stored is None:
         write_table(ledger_rows(*_landed(spark, base)), root, "ledger")
@@ -321,7 +323,7 @@ def ledger_build(spark: SparkSession, base: str, as_of: dt.date = config.AS_OF_D
     unioned in one plan; on the first day of a month a dated snapshot is
     kept as well.
     """
-    root = out.rstrip("/") if out else warehouse(spark)
+    root = out.rstrip("/") if out else warehouse(spark, base)
     version = write_table(ledger_rows(*_landed(spark, base)), root, "ledger", as_of=as_of)
     return spark.read.parquet(version)
 

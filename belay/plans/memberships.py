@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from belay import config
-from belay.functions.dates import midnight, month_of
+from belay.functions.dates import elapsed_days, midnight, month_of
 from belay.functions.money import MONEY, money_sum
 from belay.functions.text import contains_any
 from belay.operators.intervals import active_counts_by_day
@@ -531,8 +531,8 @@ def at_risk_members(spark: SparkSession, base: str, as_of: dt.datetime = config.
     t = F.col("checkin_datetime")
     per = v.groupBy("customer_id").agg(
         F.max(t).alias("last_visit"),
-        F.count_if(t >= ts - F.expr(f"INTERVAL {recent_days} DAYS")).alias("_recent"),
-        F.count_if(t >= ts - F.expr(f"INTERVAL {window_days} DAYS")).alias("visits_60d"))
+        F.count_if(elapsed_days(ts, t) <= recent_days).alias("_recent"),
+        F.count_if(elapsed_days(ts, t) <= window_days).alias("visits_60d"))
     m = members.join(per, "customer_id", "left")
     recent = F.coalesce("_recent", F.lit(0))
     win = F.coalesce("visits_60d", F.lit(0))
@@ -545,8 +545,8 @@ AT_RISK_MEMBERS_SQL = "WITH " + _DEDUP_VISITS_SQL + """,
 m AS (SELECT DISTINCT unnest(all_customers).customer_id AS cid FROM contracts
       WHERE status = 'ACT' AND NOT contains(lower(name), 'staff') AND start_date <= DATE '2025-12-31' - INTERVAL 14 DAY),
 p AS (SELECT m.cid, max(v.checkin_datetime) AS last_visit,
-             count(v.checkin_id) FILTER (WHERE v.checkin_datetime >= TIMESTAMPTZ '2025-12-31 00:00:00+00' - INTERVAL 14 DAY) AS r,
-             count(v.checkin_id) FILTER (WHERE v.checkin_datetime >= TIMESTAMPTZ '2025-12-31 00:00:00+00' - INTERVAL 60 DAY) AS w
+             count(v.checkin_id) FILTER (WHERE v.checkin_datetime > TIMESTAMPTZ '2025-12-31 00:00:00+00' - INTERVAL 15 DAY) AS r,
+             count(v.checkin_id) FILTER (WHERE v.checkin_datetime > TIMESTAMPTZ '2025-12-31 00:00:00+00' - INTERVAL 61 DAY) AS w
       FROM m LEFT JOIN v ON v.customer_id = m.cid AND v.checkin_datetime <= TIMESTAMPTZ '2025-12-31 00:00:00+00'
       WHERE m.cid IS NOT NULL GROUP BY m.cid)
 SELECT cid AS customer_id, CASE WHEN w = 0 THEN 'Very Inactive' ELSE 'Declining Activity' END AS risk, last_visit, w::BIGINT AS visits_60d

@@ -123,7 +123,7 @@ def reminders_due(parties: DataFrame, rsvps: DataFrame, sent: DataFrame | None,
 def due_reminders(spark: SparkSession, base: str, as_of: dt.date = config.AS_OF_DATE,
                   out: str | None = None) -> DataFrame:
     """Party reminders due today by email and text."""
-    sent = read_current(spark, out or warehouse(spark), "sent_reminders")
+    sent = read_current(spark, out or warehouse(spark, base), "sent_reminders")
     due = reminders_due(read_table(spark, base, "parties"), read_table(spark, base, "party_rsvps"), sent, as_of)
     return due.select("rsvp_id", "party_id", "channel", "recipient", F.col("days_until").cast("int"))
 

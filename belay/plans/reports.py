@@ -37,8 +37,11 @@ def _ledger(spark: SparkSession, base: str, start: dt.date | None = None,
 
 def revenue_by_period(spark: SparkSession, base: str, period: str = "week",
                       sources: tuple[str, ...] = ("card", "pos"), by_category: bool = True,
-                      start: dt.date = config.YEAR_START, end: dt.date = config.YEAR_END) -> DataFrame:
-    """Revenue sum and count per day, week or month, overall or per category, for chosen sources."""
+                      start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
+    """Revenue sum and count per day, week or month, overall or per category, for chosen sources.
+
+    Without a range the whole history is read.
+    """
     lg = _ledger(spark, base, start, end).where(F.col("data_source").isin(*sources))
     keys = [F.date_trunc(PERIODS[period], F.col("date")).cast("date").alias("period")]
     if by_category:
@@ -48,8 +51,8 @@ def revenue_by_period(spark: SparkSession, base: str, period: str = "week",
 
 
 def revenue_pivot(spark: SparkSession, base: str, dimension: str = "revenue_category",
-                  start: dt.date = config.YEAR_START, end: dt.date = config.YEAR_END) -> DataFrame:
-    """Revenue per month and category (or source, or sub-category), zero-filled.
+                  start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
+    """Revenue per month and category (or source, or sub-category), zero-filled, by default over all history.
 
     Long form: one row per (month, value) for every month of the range and
     every value seen in it.  The month calendar is bounded by the range and
@@ -59,9 +62,9 @@ def revenue_pivot(spark: SparkSession, base: str, dimension: str = "revenue_cate
     lg = _ledger(spark, base, start, end)
     m = lg.groupBy(month_of(F.col("date")).alias("month"), F.col(dimension).alias("value")).agg(
         money_sum(F.col("total_amount")).alias("revenue"), F.count(F.lit(1)).alias("transactions"))
-    spark_ = lg.sparkSession
-    months = spark_.range(1).select(F.explode(F.sequence(F.lit(start).cast("date"), F.lit(end).cast("date"),
-                                                         F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    first, last = F.coalesce(F.lit(start).cast("date"), F.min("month")), F.coalesce(F.lit(end).cast("date"), F.max("month"))
+    months = m.agg(first.alias("first"), last.alias("last")).where("first is not null").select(
+        F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 MONTH"))).alias("month"))
     months = months.select(month_of(F.col("month")).alias("month")).distinct().withColumn("_k", F.lit(1))
     values = m.select("value").distinct().withColumn("_k", F.lit(1))
     grid = F.broadcast(months).join(values, "_k").drop("_k")

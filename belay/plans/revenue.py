@@ -149,7 +149,7 @@ def pos_sale_rows(payments: DataFrame, orders: DataFrame) -> DataFrame:
         F.lit("pos").alias("data_source"),
         F.col("line.name").alias("item_name"),
         F.col("n").alias("line_number"),
-        cents_to_money(F.col("line.base_price_money.amount")).alias("line_pre_tax"),
+        cents_to_money(F.col("line.total_money.amount")).alias("line_total"),
         cents_to_money(F.col("line.total_tax_money.amount")).alias("line_tax"),
     )
 

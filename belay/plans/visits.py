@@ -55,7 +55,7 @@ def merge_checkins(stored: DataFrame | None, deliveries: DataFrame) -> DataFrame
 def checkins_upsert(spark: SparkSession, base: str, as_of: dt.date = config.AS_OF_DATE,
                     out: str | None = None) -> DataFrame:
     """Merge delivered visits into the stored check-in table and write a new version."""
-    root = out or warehouse(spark)
+    root = out or warehouse(spark, base)
     stored = read_current(spark, root, "checkins")
     merged = merge_checkins(stored, read_table(spark, base, "visits"))
     return store(merged, "checkins", root, as_of=as_of)

@@ -9,6 +9,7 @@ way leaves the previous version in place and a rerun simply writes again.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,14 +20,19 @@ from belay.session import work_path
 WAREHOUSE_CONF = "spark.belay.warehouse"
 
 
-def warehouse(spark: SparkSession) -> str:
+def warehouse(spark: SparkSession, base: str | None = None) -> str:
     """Root folder of derived tables: ``spark.belay.warehouse`` when set,
-    else a fresh folder under the session's checkpoint folder."""
+    else a fresh folder under the session's checkpoint folder.
+
+    Each folder ``base`` of landed tables has a root of its own in it, so
+    what is stored for one never mixes with another.
+    """
     root = spark.conf.get(WAREHOUSE_CONF, None)
     if not root:
         root = work_path(spark, "warehouse")
         spark.conf.set(WAREHOUSE_CONF, root)
-    return root.rstrip("/")
+    root = root.rstrip("/")
+    return f"{root}/{hashlib.sha256(base.rstrip('/').encode()).hexdigest()[:12]}" if base else root
 
 
 def _pointer(root: str, name: str) -> str:
@@ -57,11 +63,10 @@ def write_table(df: DataFrame, root: str, name: str, as_of: dt.date | None = Non
 
 
 def current_version(spark: SparkSession, root: str, name: str) -> str | None:
-    try:
-        ptr = spark.read.schema("version string, stamp string").json(_pointer(root, name))
-        row = ptr.orderBy(F.col("stamp").desc(), F.col("version").desc()).first()
-    except Exception:
+    if not _exists(spark, _pointer(root, name)):
         return None
+    ptr = spark.read.schema("version string, stamp string").json(_pointer(root, name))
+    row = ptr.orderBy(F.col("stamp").desc(), F.col("version").desc()).first()
     return row["version"] if row else None
 
 
@@ -79,28 +84,31 @@ def store(df: DataFrame, name: str, out: str | None = None,
     return spark.read.parquet(version).select(*df.columns)
 
 
-def write_run_partition(df: DataFrame, root: str, name: str, run_date: dt.date) -> str:
-    """Append-only logs: write one run's rows as the ``run_date=`` partition of ``name``.
+def write_run_partition(df: DataFrame, root: str, name: str, run_date: dt.date, job: str = "run") -> str:
+    """Logs: write what one run of ``job`` on ``run_date`` has to say in log ``name``.
 
-    Only that partition is replaced (dynamic partition overwrite), so a
-    rerun of the same day rewrites its own rows and never touches earlier
-    days; the log grows by one partition per run instead of being rewritten.
+    Nothing stored is deleted: a rerun is written beside the earlier attempt
+    and readers take the latest, even if it is empty.
     """
-    path = f"{root}/{name}"
-    (df.withColumn("run_date", F.lit(run_date)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("run_date").parquet(path))
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    path = f"{root}/{name}/run_date={run_date}/job={job}/attempt={stamp}"
+    df.write.parquet(path)
     return path
 
 
 def read_log(spark: SparkSession, root: str, name: str) -> DataFrame | None:
-    """All partitions of an append-only log, or None before its first run."""
-    path = f"{root}/{name}"
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
+    """The latest finished attempt of every job and run day of a log, or None before its first run."""
+    base = f"{root}/{name}"
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{base}/run_date=*/job=*/attempt=*/_SUCCESS")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    latest: dict[str, str] = {}
+    for found in fs.globStatus(pattern) or []:
+        attempt = found.getPath().getParent().toString()
+        job = attempt.rpartition("/")[0]
+        latest[job] = max(attempt, latest.get(job, ""))
+    if not latest:
         return None
-    return spark.read.parquet(path)
+    return spark.read.option("basePath", base).parquet(*sorted(latest.values())).drop("job", "attempt")
 
 
 BUCKET_COLUMN = "_bucket"

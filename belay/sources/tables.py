@@ -70,6 +70,24 @@ SCHEMAS: dict[str, str] = {
         "party_id string, host_email string, host_phone string, "
         "child_name string, party_date string, party_time string, "
         "created_at timestamp"),
+    "ad_insights": (
+        "date date, ad_id bigint, campaign_id bigint, impressions bigint, "
+        "clicks bigint, spend decimal(18,2), "
+        "actions array<struct<action_type: string, value: bigint>>"),
+    "mail_campaigns": (
+        "campaign_id bigint, campaign_title string, subject_line string, "
+        "status string, send_time timestamp, offer_type string, "
+        "offer_amount string, offer_code string, "
+        "recipients array<struct<email_address: string, status: string, "
+        "activity: array<struct<action: string, timestamp: timestamp, url: string>>>>"),
+    "book_entries": (
+        "entry_id bigint, date date, type string, amount decimal(18,2), "
+        "account string, vendor string, payment_type string, source string, "
+        "fee decimal(18,2)"),
+    "flag_events": (
+        "event_id bigint, customer_id bigint, event_type string, "
+        "flag_type string, event_time timestamp"),
+    "pages": "page_id bigint, url string, html string",
     "party_rsvps": (
         "party_id string, rsvp_id string, guest_name string, "
         "attending string, num_adults int, num_kids int, email string, "
