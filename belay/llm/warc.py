@@ -1,28 +1,34 @@
-"""WARC archives of pages, read back by byte range through an index.
+"""Compressed WARC archives of pages, read back by byte range through an index.
 
-The index is written first: where each record will lie, how long it is, its
-URL and the digest of its payload.  Readers select records in the index and
-fetch neighbouring ones together, never a whole archive.
+The index says where each record lies, how long it is, its URL and the digest
+of its payload.  Readers start from the index: they select records in it and
+fetch neighbouring ones together, never a whole archive.  Every record is a
+gzip member of its own, so any byte range of the index can be unpacked alone
+and other WARC tools can read the files too.
 """
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import re
+import uuid
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from belay.llm.common import read_rows, stored
 from belay.session import work_path
 
-ARCHIVE_BYTES = 64 << 20
-READ_BYTES = 8 << 20  # records of so many consecutive bytes are read by one task group
+ARCHIVE_BYTES = 1 << 30  # a task starts a new archive beyond this size
+BLOCK_BYTES = 8 << 20  # records of so many consecutive unpacked bytes are read by one call
 GAP_BYTES = 64 << 10  # a gap up to this size is read over rather than opened anew
 REVISIT_BYTES = 100  # payloads shorter than this are always stored
 DATE = "2024-01-01T00:00:00Z"
+INDEX = "page_id bigint, url string, digest string, archive string, block int, offset bigint, length bigint"
 
 
 def _lines(*lines: Column | str) -> Column:
@@ -56,6 +62,12 @@ def _records(pages: DataFrame, date: str) -> DataFrame:
     return rows.withColumn("head", head)
 
 
+def _archive_folder(spark: SparkSession, path: str) -> str:
+    """The archives' folder as a full URI, which means the same to Spark and to its Python workers."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/archives")
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(folder).toString()
+
+
 def write_archives(pages: DataFrame, path: str, date: str = DATE) -> DataFrame:
     """Write one record per page to WARC archives under ``path`` and return their index.
 
@@ -65,32 +77,50 @@ def write_archives(pages: DataFrame, path: str, date: str = DATE) -> DataFrame:
     is stored; the others are revisit records that name it.  Rows that
     repeat this page_id are stored again.
 
-    The index (``path``/index) has page_id, url, digest, archive, offset and
-    length.  Archive n is the file in ``path``/archives/archive=n.
+    The index (``path``/index) has page_id, url, digest, archive (a file in
+    ``path``/archives), offset and length, and the block of the archive that
+    a reader takes at once.  Each task writes archives of its own under new
+    names, and the index lists only those of tasks that finished: what a lost
+    executor leaves behind is in no index row.
     """
-    records = _records(pages, date)
-    stored_bytes = F.when(F.col("record_type") == "response", F.col("payload_bytes")).otherwise(0)
-    length = F.octet_length("head") + stored_bytes + 4
-    total = pages.agg(F.sum(F.octet_length("html").cast("bigint"))).first()[0] or 0
-    archives = max(1, -(-total // ARCHIVE_BYTES), pages.sparkSession.sparkContext.defaultParallelism)
-    order = ["page_id", "url", "digest"]
-    archive = F.pmod(F.xxhash64(*order), F.lit(archives)).cast("int")
-    before = Window.partitionBy("archive").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    index = records.withColumn("archive", archive).withColumn("length", length.cast("bigint")) \
-        .select(*order, "archive", "length") \
-        .withColumn("offset", F.coalesce(F.sum("length").over(before), F.lit(0)).cast("bigint"))
-    index.select("page_id", "url", "digest", "archive", "offset", "length").write.parquet(f"{path}/index")
-
-    # A line of text ends with \n, which ends the record's closing \r\n\r\n.
+    spark = pages.sparkSession
+    folder = _archive_folder(spark, path)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place, root = fs.FileSystem.from_uri(folder)
+        place.create_dir(root)
+        archive, name, block, unpacked = None, "", 0, 0
+        for batch in batches:
+            places = []
+            for record in batch["record"]:
+                if archive is None or archive.tell() >= ARCHIVE_BYTES:
+                    if archive:
+                        archive.close()
+                    name, block, unpacked = f"pages-{uuid.uuid4().hex}.warc.gz", 0, 0
+                    archive = place.open_output_stream(f"{root}/{name}", compression=None)
+                elif unpacked >= BLOCK_BYTES:
+                    block, unpacked = block + 1, 0
+                member = gzip.compress(record.as_buffer(), mtime=0)
+                places.append({"archive": name, "block": block, "offset": archive.tell(), "length": len(member)})
+                archive.write(member)
+                unpacked += len(record.as_buffer())
+            found = pa.Table.from_pylist(places, schema=pa.schema(
+                {"archive": pa.string(), "block": pa.int32(), "offset": pa.int64(), "length": pa.int64()}))
+            for column in ("digest", "url", "page_id"):
+                found = found.add_column(0, column, batch[column])
+            yield from found.to_batches()
+        if archive:
+            archive.close()
+
     body = F.when(F.col("record_type") == "response", F.col("html")).otherwise("")
-    records.withColumn("archive", archive).repartition(archives, "archive").sortWithinPartitions("archive", *order) \
-        .select("archive", F.concat("head", body, F.lit("\r\n\r")).alias("value")) \
-        .write.partitionBy("archive").option("lineSep", "\n").text(f"{path}/archives")
-    return pages.sparkSession.read.parquet(f"{path}/index")
+    record = F.concat("head", body, F.lit("\r\n\r\n")).cast("binary").alias("record")
+    _records(pages, date).select(F.col("page_id").cast("bigint"), "url", "digest", record) \
+        .mapInArrow(write, INDEX).write.parquet(f"{path}/index")
+    return spark.read.schema(INDEX).parquet(f"{path}/index")
 
 
 def parse_record(record: bytes) -> dict:
-    """Type, referred page, payload length and digest of one record; the payload itself if it is stored."""
+    """Type, referred page, payload length and digest of one unpacked record; the payload itself if it is stored."""
     fields, _, block = record[:-4].partition(b"\r\n\r\n")
     named = dict(re.findall(rb"^([\w-]+): *([^\r\n]*)", fields, re.MULTILINE))
     http, _, payload = block.partition(b"\r\n\r\n")
@@ -114,19 +144,15 @@ def read_records(selected: DataFrame, path: str, payloads: bool = True) -> DataF
     ``payloads`` the payload (null for revisits).  Records are sorted by
     offset, and those at most ``GAP_BYTES`` apart are read in one request.
     """
-    spark = selected.sparkSession
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{path}/archives").select(
-        F.regexp_extract("path", r"archive=(\d+)/", 1).cast("int").alias("archive"), F.col("path").alias("file"))
-    ranges = selected.select("page_id", "archive", "offset", "length").join(files, "archive") \
-        .withColumn("part", F.floor(F.col("offset") / READ_BYTES))
+    folder = _archive_folder(selected.sparkSession, path)
     kinds = {"page_id": pa.int64(), "payload_bytes": pa.int64(), "payload_digest": pa.string(),
              "record_type": pa.string(), "refers_to": pa.int64()} | ({"payload": pa.binary()} if payloads else {})
 
     def fetch(table: pa.Table) -> pa.Table:
         rows = table.sort_by("offset").to_pylist()
-        place, name = fs.FileSystem.from_uri(rows[0]["file"])
+        place, root = fs.FileSystem.from_uri(folder)
         out, start = [], 0
-        with place.open_input_file(name) as archive:
+        with place.open_input_file(f"{root}/{rows[0]['archive']}") as archive:
             while start < len(rows):
                 first, end = rows[start]["offset"], start
                 stop = first
@@ -136,13 +162,14 @@ def read_records(selected: DataFrame, path: str, payloads: bool = True) -> DataF
                 data = archive.read_at(stop - first, first)
                 for row in rows[start:end]:
                     at = row["offset"] - first
-                    record = parse_record(data[at:at + row["length"]])
+                    record = parse_record(gzip.decompress(data[at:at + row["length"]]))
                     out.append({"page_id": row["page_id"]} | {k: record[k] for k in kinds if k != "page_id"})
                 start = end
         return pa.Table.from_pylist(out, schema=pa.schema(list(kinds.items())))
 
     schema = "page_id bigint, payload_bytes bigint, payload_digest string, record_type string, refers_to bigint"
-    return ranges.groupBy("archive", "part").applyInArrow(fetch, schema + ", payload binary" * payloads)
+    return selected.select("page_id", "archive", "block", "offset", "length").groupBy("archive", "block") \
+        .applyInArrow(fetch, schema + ", payload binary" * payloads)
 
 
 def archived_pages(spark: SparkSession, base: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 
 from belay.llm.url_filter import judge_urls
@@ -75,3 +76,10 @@ def test_selected_records_only(spark, tmp_path):
     index = write_archives(pages(spark, [(i, f"http://x/{i}", f"page {i}") for i in range(50)]), path)
     got = read_records(index.where("url = 'http://x/7'"), path).collect()
     assert [(r.page_id, bytes(r.payload)) for r in got] == [(7, b"page 7")]
+
+
+def test_archives_unpack_as_a_whole(spark, tmp_path):
+    path = tmp_path / "warc"
+    write_archives(pages(spark, [(i, f"http://x/{i}", f"page {i}") for i in range(50)]), str(path))
+    data = b"".join(gzip.decompress(f.read_bytes()) for f in (path / "archives").glob("*.warc.gz"))
+    assert data.count(b"WARC/1.1\r\n") == 50
