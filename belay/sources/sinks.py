@@ -63,7 +63,7 @@ def write_table(df: DataFrame, root: str, name: str, as_of: dt.date | None = Non
 
 
 def current_version(spark: SparkSession, root: str, name: str) -> str | None:
-    if not _exists(spark, _pointer(root, name)):
+    if not path_exists(spark, _pointer(root, name)):
         return None
     ptr = spark.read.schema("version string, stamp string").json(_pointer(root, name))
     row = ptr.orderBy(F.col("stamp").desc(), F.col("version").desc()).first()
@@ -114,7 +114,7 @@ def read_log(spark: SparkSession, root: str, name: str) -> DataFrame | None:
 BUCKET_COLUMN = "_bucket"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
@@ -139,7 +139,7 @@ def merge_into_buckets(batch: DataFrame, path: str, keys: list[str],
     if not touched:
         return
     stored = None
-    if _exists(spark, path):
+    if path_exists(spark, path):
         stored = spark.read.parquet(path).where(F.col(BUCKET_COLUMN).isin(touched))
     merged = combine(stored, b).repartition(F.col(BUCKET_COLUMN)).checkpoint()
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -148,6 +148,6 @@ def merge_into_buckets(batch: DataFrame, path: str, keys: list[str],
 
 def read_buckets(spark: SparkSession, path: str) -> DataFrame | None:
     """The whole bucketed table, without its bucket column."""
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return None
     return spark.read.parquet(path).drop(BUCKET_COLUMN)
