@@ -10,7 +10,7 @@ from belay.functions.contacts import (email_key, email_norm, is_missing_contact,
 from belay.functions.edit import indel_distance
 from belay.functions.hashing import ab_basis, ab_group_of
 from belay.operators.forest import forest_roots
-from belay.operators.similarity import candidate_pairs, candidate_pairs_shorter
+from belay.operators.similarity import candidate_pairs, candidate_pairs_shorter, deletion_variants
 from belay.plans.common import checkins
 from belay.plans.visits import parse_transfers
 from belay.sources.sinks import store
@@ -75,14 +75,26 @@ def _email_parts(emails: DataFrame, col: str = "email") -> DataFrame:
 def similar_emails(emails: DataFrame, col: str = "email") -> DataFrame:
     """Pairs of distinct addresses on one domain with 1 - distance / longer length >= 0.90.
 
-    The test is done in integers (10 * distance <= longer length).  Blocking
-    is lossless: a distance within floor(L / 10) keeps one of the local
-    part's segments intact.
+    The test is done in integers (10 * distance <= longer length).  Both
+    ways to candidates are lossless.  Addresses under 30 characters may
+    differ by two edits at most and meet on what is left of the local part
+    after so many deletions, so candidates grow with the similar pairs and
+    not with the domain.  Longer ones keep one of the local part's segments
+    intact and meet on that.
     """
     parts = _email_parts(emails, col)
-    cand = candidate_pairs(parts, "email", "domain", "local", "L",
+    # A partner is at most a ninth longer, and the longer one sets the number of edits.
+    edits = F.floor(F.floor(F.col("L") * 10 / 9) / 10)
+    variants = F.when(edits < 1, F.array("local")).when(edits < 2, deletion_variants(F.col("local"), 1)) \
+        .otherwise(deletion_variants(F.col("local"), 2))
+    keyed = parts.where("L < 30").select("email", "domain", F.explode(variants).alias("variant"))
+    near = keyed.select(F.col("email").alias("left_id"), "domain", "variant") \
+        .join(keyed.withColumnRenamed("email", "right_id"), ["domain", "variant"]) \
+        .where("left_id < right_id").select("left_id", "right_id")
+    long = candidate_pairs(parts.where("L >= 27"), "email", "domain", "local", "L",
                            max_edits=lambda L: F.floor(L / 10).cast("int"),
                            max_partner_len=lambda L: F.floor(L * 10 / 9).cast("int"))
+    cand = near.unionByName(long.select("left_id", "right_id"))
     d = F.levenshtein(F.col("left_id"), F.col("right_id"))
     longer = F.greatest(F.length("left_id"), F.length("right_id"))
     ok = cand.withColumn("_d", d).withColumn("_L", longer).where(F.col("_d") * 10 <= F.col("_L"))
