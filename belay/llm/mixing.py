@@ -10,14 +10,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from belay.llm.common import read_rows, running_total, stored
 
 WEIGHTS = (5, 2, 1)
 CELLS = 1024  # parts that a source is sampled in
-FILLERS = 256  # documents looked at to fill the gap that the sample leaves
 
 
 def water_fill(sizes: Sequence[int], weights: Sequence[float], total: float, epochs: float) -> list[float]:
@@ -49,6 +48,31 @@ def place(seed: int) -> Column:
     return F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 1)
 
 
+def sampling_steps(sizes: DataFrame, rests: dict[str | None, float]) -> dict[str | None, list[tuple[int, int, float]]]:
+    """Which documents fill the ``rests`` of their sources, as steps (after, last, longest).
+
+    In seeded order every document is taken that still fits.  A step takes
+    those from behind place ``after`` up to ``last`` with ``longest`` words at
+    most; it ends before the first one longer than what is then open.  All
+    shorter ones behind it are summed up anew until none fits.  What is open
+    about halves with each step, so the steps of a source are few.
+    """
+    steps: dict[str | None, list[tuple[int, int, float]]] = {source: [] for source in rests}
+    gaps = [(source, -1, rest) for source, rest in rests.items() if rest >= 1]
+    while gaps:
+        limits = F.broadcast(sizes.sparkSession.createDataFrame(gaps, "_source string, after bigint, longest double"))
+        fitting = sizes.join(limits, sizes["source"].eqNullSafe(limits["_source"])) \
+            .where("size > 0 and place > after and size <= longest").drop("_source")
+        ordered = running_total(fitting, "source", [F.col("place"), F.col("size")], F.shiftright("place", 53),
+                                F.col("size"), "before")
+        taken = ordered.where("before + size <= longest").groupBy("source", "after", "longest").agg(
+            F.max("place").alias("last"), F.max(F.col("before") + F.col("size")).alias("filled")).collect()
+        for r in taken:
+            steps[r["source"]].append((r["after"], r["last"], r["longest"]))
+        gaps = [(r["source"], r["last"], r["longest"] - r["filled"]) for r in taken if r["longest"] - r["filled"] >= 1]
+    return steps
+
+
 def mixing_plan(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = 1.5, epochs: float = 2,
                 seed: int = 17) -> DataFrame:
     """Add size, source_size, target and repeats (how often the mix takes the document) to ``docs``.
@@ -67,45 +91,17 @@ def mixing_plan(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: floa
                      .collect()), key=lambda r: (r[0] is None, r[0] or ""))
     sizes = [size for _, size in totals]
     targets = water_fill(sizes, [weights[i % len(weights)] for i in range(len(sizes))], share * sum(sizes), epochs)
-    rows = []
-    for (source, size), target in zip(totals, targets, strict=True):
-        whole = int(target / size + 1e-9) if size else 0
-        rows.append((source, size, target, whole, max(0.0, target - whole * size)))
-    plan = spark.createDataFrame(
-        rows, "source string, source_size bigint, target double, whole bigint, rest double")
-
-    # Documents in seeded order fill the rest of each source up to the first that is too long.
-    ordered = running_total(narrow.where("size > 0"), "source", [F.col("place"), F.col("size")],
-                            F.shiftright("place", 53), F.col("size"), "before")
-    rest = plan.select(F.col("source").alias("_source"), "rest")
-    ordered = ordered.join(rest, ordered["source"].eqNullSafe(rest["_source"])).drop("_source")
-    ordered = stored(ordered.where("rest > 0").withColumn("fits", F.expr("before + size <= rest")), "order")
-    cuts = ordered.where("fits").groupBy("source").agg(F.max("place").alias("cut"),
-                                                       F.max(F.col("before") + F.col("size")).alias("filled"))
-    # After it, those short enough for what is still open.
-    following = ordered.where("not fits").withColumn(
-        "turn", F.row_number().over(Window.partitionBy("source").orderBy("before"))).where(F.col("turn") <= FILLERS)
-    fillers = following.groupBy("source").agg(
-        F.max("rest").alias("rest"), F.array_sort(F.collect_list(F.struct("turn", "size", "place"))).alias("next"))
-    known = cuts.select(F.col("source").alias("_source"), "cut", "filled")
-    joined = fillers.join(known, fillers["source"].eqNullSafe(known["_source"]), "full")
-    start = F.struct((F.col("rest") - F.coalesce("filled", F.lit(0))).alias("open"),
-                     F.array().cast("array<bigint>").alias("taken"))
-
-    def fill(state: Column, doc: Column) -> Column:
-        more = F.struct((state["open"] - doc["size"]).alias("open"), F.array_append(state["taken"], doc["place"])
-                        .alias("taken"))
-        return F.when(doc["size"] <= state["open"], more).otherwise(state)
-
-    picks = stored(joined.select(F.coalesce("source", "_source").alias("_source"), "cut",
-                                 F.aggregate("next", start, fill)["taken"].alias("extra")), "picks")
-    plan = plan.join(picks, plan["source"].eqNullSafe(picks["_source"]), "left").drop("_source", "rest") \
-        .withColumnRenamed("source", "_source")
-    sampled = (F.col("size") > 0) & (F.coalesce(place(seed) <= F.col("_cut"), F.lit(False))
-                                     | F.coalesce(F.array_contains("_extra", place(seed)), F.lit(False)))
-    plan = stored(plan.withColumnsRenamed({"cut": "_cut", "extra": "_extra", "whole": "_whole"}), "plan")
-    return sized.join(plan, sized["source"].eqNullSafe(plan["_source"])) \
-        .withColumn("repeats", F.col("_whole") + sampled.cast("bigint")).drop("_source", "_whole", "_cut", "_extra")
+    whole = [int(target / size + 1e-9) if size else 0 for size, target in zip(sizes, targets, strict=True)]
+    steps = sampling_steps(narrow, {source: target - n * size for (source, size), target, n
+                                    in zip(totals, targets, whole, strict=True)})
+    plan = F.broadcast(spark.createDataFrame(
+        [(source, size, target, n, steps[source]) for (source, size), target, n in zip(totals, targets, whole, strict=True)],
+        "_source string, source_size bigint, target double, _whole bigint, "
+        "_steps array<struct<after: bigint, last: bigint, longest: double>>"))
+    sampled = (F.col("size") > 0) & F.exists("_steps", lambda step: (F.col("_place") > step["after"])
+                                             & (F.col("_place") <= step["last"]) & (F.col("size") <= step["longest"]))
+    return sized.withColumn("_place", place(seed)).join(plan, sized["source"].eqNullSafe(plan["_source"])) \
+        .withColumn("repeats", F.col("_whole") + sampled.cast("bigint")).drop("_source", "_whole", "_steps", "_place")
 
 
 def mix(docs: DataFrame, **options) -> DataFrame:

@@ -58,6 +58,14 @@ def test_mix_comes_near_its_targets(spark):
         assert abs(taken[source] - share) <= 1 + 0.001 * share
 
 
+def test_short_documents_fill_the_gap_before_a_long_one(spark):
+    """Many short documents lie behind the long one that no longer fits."""
+    rows = [(i, "w " * 20000, "a") for i in range(40)] + [(i, "w " * (1 + i % 9), "a") for i in range(100, 8100)]
+    rows += [(i, "w", "b") for i in range(10000, 10100)]
+    plan = [r for r in mixing_plan(docs(spark, rows).drop("size"), share=0.51).collect() if r.source == "a"]
+    assert 0 <= plan[0].target - sum(r.repeats * r.size for r in plan) < 1
+
+
 def test_mix_repeats_whole_rows_and_reruns_agree(spark):
     rows = [(i, "w " * (i % 9), "s" if i % 2 else None) for i in range(300)]
     data = docs(spark, rows).drop("size")
