@@ -22,13 +22,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from belay.llm.common import read_rows, training_fold
+from belay.llm.common import read_rows, stored, training_fold
 from belay.llm.shingles import keep_texts, slices
 
 CHAIN = 64  # words of a text are tagged together in runs of this length
 BEGINNINGS = range(3, 10)  # lengths of word beginnings that are features
 SAMPLE = 2000  # texts of each class that the model is fitted on at most
-SAMPLE_BYTES = 32768  # longer texts are not fitted on (but scored whole)
+SAMPLE_BYTES = 8 << 20  # of each class; the text that reaches it is the last one fitted on
+UNTAUGHT = 0.1  # highest score where labelled texts of one class are missing
 EVIDENCE = 1.5  # least log odds, two standard errors below the estimate, of a toxic word family
 MARKS = string.punctuation + "«»„“”‘’…–—¿¡"
 
@@ -163,7 +164,14 @@ def fit_document_score(rows: np.ndarray, toxic: np.ndarray, weight: np.ndarray)
 
 
 def fit_toxicity(texts: pa.Array, toxic: np.ndarray, share: float, turns: int = 40) -> ToxicityModel:
-    """Fit on labelled texts; ``share`` is that of toxic documents among all labelled ones."""
+    """Fit on labelled texts; ``share`` is that of toxic documents among all labelled ones.
+
+    Without texts of both classes nothing tells them apart: every text gets
+    the same score, ``share`` or ``UNTAUGHT`` if that is less, and no word is toxic.
+    """
+    if not 0 < toxic.sum() < len(toxic):
+        same = min(share, UNTAUGHT)
+        return ToxicityModel({}, -4.0, np.zeros(3), np.array([np.log(same / (1 - same)), 0.0, 0.0]))
     codes, words, counts = words_of(texts)
     # Only what occurs in toxic texts can be evidence, so other features are never kept.
     names: dict[str, int] = {}
@@ -208,15 +216,29 @@ def fit_toxicity(texts: pa.Array, toxic: np.ndarray, share: float, turns: int =
     return ToxicityModel(learned, float(bias), steps, fit_document_score(summary(chance, counts), toxic, weight))
 
 
-def train(docs: DataFrame, labels: DataFrame, folds: int, held_out: int, sample: int = SAMPLE) -> ToxicityModel:
-    """Fit on at most ``sample`` labelled texts of each class, picked by a hash of their doc_id."""
+def train(docs: DataFrame, labels: DataFrame, folds: int, held_out: int, sample: int = SAMPLE,
+          sample_bytes: int = SAMPLE_BYTES) -> ToxicityModel:
+    """Fit on distinct labelled texts of any length, picked by their hash.
+
+    Of each class these are at most ``sample``, and no more once they have
+    ``sample_bytes`` together.
+    """
     known = labels.where(F.col("toxic").isin(0, 1) & training_fold(F.col("doc_id"), folds, held_out)) \
-        .select(F.col("doc_id").alias("labelled"), F.col("toxic").cast("int").alias("toxic"))
+        .select(F.col("doc_id").alias("labelled"), F.col("toxic").cast("int").alias("toxic")).distinct()
     sizes = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
-    picked = [known.where(F.col("toxic") == c).orderBy(F.xxhash64("labelled"), "labelled").limit(sample) for c in (0, 1)]
-    both = picked[0].union(picked[1])
-    rows = docs.join(F.broadcast(both), docs["doc_id"] == both["labelled"]).where(F.octet_length("text") <= SAMPLE_BYTES) \
-        .select("text", "toxic").dropDuplicates().limit(2 * sample).toArrow()
+    texts = docs.where("text is not null").select("doc_id", F.xxhash64("text").alias("name"), F.octet_length("text").alias("bytes"))
+    pool = stored(texts.join(known, texts["doc_id"] == known["labelled"]).groupBy("toxic", "name")
+                  .agg(F.max("bytes").alias("bytes")), "labelled_texts")
+    picked = []
+    for c in (0, 1):
+        total = 0
+        for r in pool.where(F.col("toxic") == c).orderBy("name").limit(sample).collect():
+            if total < sample_bytes:
+                picked.append((r["name"], c))
+            total += r["bytes"]
+    both = docs.sparkSession.createDataFrame(picked, "name bigint, toxic int")
+    rows = docs.join(F.broadcast(both), F.xxhash64(docs["text"]) == both["name"]) \
+        .select("text", "toxic").dropDuplicates().toArrow()
     rows = rows.sort_by([("toxic", "ascending"), ("text", "ascending")])
     share = (sizes.get(1, 0) + 1) / (sum(sizes.values()) + 2)
     return fit_toxicity(rows["text"].combine_chunks().cast(pa.string()), rows["toxic"].to_numpy().astype(np.int64), share)

@@ -77,6 +77,23 @@ def test_toxic_texts_and_passages_are_found(spark):
     assert 2003 not in left and {None, 2000, 2001} < left
 
 
+def test_long_toxic_texts_teach_too(spark):
+    """All toxic texts, with slurs invented for the test, are as long as books."""
+    texts, labels = made_up(200)
+    toxic = {i for i, t, _ in labels if t}
+    texts = [(i, " ".join([t] * (1 + 40000 // len(t))) if i in toxic else t) for i, t in texts]
+    docs, known = frames(spark, texts, labels)
+    assert {r.doc_id for r in without_toxic(docs, known).collect()} == {i for i, _ in texts} - toxic
+
+
+def test_without_labels_of_both_classes_no_text_is_toxic(spark):
+    texts, labels = made_up(50)
+    for some in ([], [(i + 1000, t, q) for i, t, q in labels], [r for r in labels if r[1]], [r for r in labels if not r[1]]):
+        docs, known = frames(spark, texts, some)
+        assert without_toxic(docs, known).count() == len(texts)
+        assert not any(r.predicted or r.spans for r in toxicity_scores(docs, known).collect())
+
+
 def test_poor_texts_are_found(spark):
     texts, labels = made_up()
     docs, known = frames(spark, texts + ODD, [*labels, (None, 1, 1), (3, None, None)])
