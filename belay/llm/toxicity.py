@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from belay.llm.common import read_rows, stored, training_fold
 from belay.llm.shingles import keep_texts, slices
 
-CHAIN = 64  # words of a text are tagged together in runs of this length
+CHAIN = 64  # words in a run; the runs of a text pass their evidence on to each other
 BEGINNINGS = range(3, 10)  # lengths of word beginnings that are features
 SAMPLE = 2000  # texts of each class that the model is fitted on at most
 SAMPLE_BYTES = 8 << 20  # of each class; the text that reaches it is the last one fitted on
@@ -57,14 +57,44 @@ class Chains:
 
     row: np.ndarray
     column: np.ndarray
-    rows: int
+    turn: np.ndarray  # of each run: how many runs of the same text lie before it
+
+    @property
+    def rows(self) -> int:
+        return len(self.turn)
 
     @classmethod
     def of(cls, counts: np.ndarray) -> Chains:
         place = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
         runs = -(-counts // CHAIN)
         first = np.cumsum(runs) - runs
-        return cls(np.repeat(first, counts) + place // CHAIN, place % CHAIN, int(runs.sum()))
+        return cls(np.repeat(first, counts) + place // CHAIN, place % CHAIN, np.arange(runs.sum()) - np.repeat(first, runs))
+
+    def following(self) -> list[np.ndarray]:
+        """The second runs of all texts, then the third ones, and so on."""
+        order = np.argsort(self.turn, kind="stable")
+        return np.split(order, np.cumsum(np.bincount(self.turn))[:-1])[1:] if self.rows else []
+
+
+def borders(odds: np.ndarray, real: np.ndarray, chains: Chains, steps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What each run learns from the runs of its text before and behind it, as odds of toxic for the words next to it."""
+    enter, leave, stay = steps
+    # A run maps the weights of the tags before it to those of its last word: two weights for each of the two tags.
+    toxic, clean = np.zeros((2, chains.rows)), np.zeros((2, chains.rows))
+    toxic[0] = clean[1] = 1
+    for t in range(CHAIN):
+        a, b = odds[t] * (toxic * stay + clean * enter), toxic * leave + clean
+        most = np.maximum(a, b).max(axis=0)
+        toxic, clean = np.where(real[t], a / most, toxic), np.where(real[t], b / most, clean)
+    before, behind = np.zeros(chains.rows), np.ones(chains.rows)
+    following = chains.following()
+    for at in following:
+        x, i = before[at - 1], at - 1
+        before[at] = (toxic[0, i] * x + toxic[1, i]) / (clean[0, i] * x + clean[1, i])
+    for at in reversed(following):
+        x = behind[at]
+        behind[at - 1] = (toxic[0, at] * x + clean[0, at]) / (toxic[1, at] * x + clean[1, at])
+    return before, behind
 
 
 def marginals(scores: np.ndarray, chains: Chains, steps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -79,16 +109,22 @@ def marginals(scores: np.ndarray, chains: Chains, steps: np.ndarray) -> tuple[np
     odds[chains.column, chains.row] = np.exp(np.clip(scores, -30, 30))
     real = np.zeros((CHAIN, chains.rows), dtype=bool)
     real[chains.column, chains.row] = True
+    before, behind = borders(odds, real, chains, np.exp(steps))
     ahead, back = np.empty_like(odds), np.ones_like(odds)
-    ahead[0] = odds[0] * enter
+    ahead[0] = odds[0] * (before * stay + enter) / (before * leave + 1)
     for t in range(1, CHAIN):
         ahead[t] = odds[t] * (ahead[t - 1] * stay + enter) / (ahead[t - 1] * leave + 1)
+    back[-1] = behind
     pairs = np.zeros(3)
     for t in range(CHAIN - 2, -1, -1):
         later = odds[t + 1] * back[t + 1]
         back[t] = np.where(real[t + 1], (stay * later + leave) / (enter * later + 1), 1.0)
         step = np.array([enter * later, ahead[t] * leave, ahead[t] * stay * later])
         pairs += (step / (1 + step.sum(axis=0)) * real[t + 1]).sum(axis=1)
+    at = np.flatnonzero(chains.turn)
+    later, last = odds[0, at] * back[0, at], ahead[-1, at - 1]
+    step = np.array([enter * later, last * leave, last * stay * later])
+    pairs += (step / (1 + step.sum(axis=0))).sum(axis=1)
     both = ahead[chains.column, chains.row] * back[chains.column, chains.row]
     return both / (1 + both), pairs
 
@@ -191,7 +227,7 @@ def fit_toxicity(texts: pa.Array, toxic: np.ndarray, share: float, turns: int =
     # Adaptive gradient steps on the penalised conditional likelihood.
     weights, bias, steps = np.zeros(len(names)), -4.0, np.array([0.0, 0.0, 0.0])
     real_steps = np.zeros(3)
-    inner = np.flatnonzero(chains.column > 0)
+    inner = np.flatnonzero((chains.column > 0) | (chains.turn[chains.row] > 0))
     for i, (x, y) in enumerate(((0, 1), (1, 0), (1, 1))):
         real_steps[i] = ((tags[inner - 1] == x) & (tags[inner] == y)).sum()
     squares, bias_squares, step_squares = np.full(len(names), 1e-8), 1e-8, np.full(3, 1e-8)

@@ -11,6 +11,7 @@ import pytest
 import sentencepiece
 from sentencepiece import sentencepiece_model_pb2
 
+from belay.llm import toxicity
 from belay.llm.pieces import Vocabulary, decode_ids, encode_texts, piece_model
 from belay.llm.quality import STATISTICS, of_good_quality, quality_scores, text_statistics
 from belay.llm.toxicity import Chains, marginals, toxicity_scores, without_toxic
@@ -45,7 +46,9 @@ def frames(spark, texts, labels):
 ODD = [(None, "plain words only"), (2000, None), (2001, ""), (2002, " \n"), (2003, "grolf " * 5000), (2003, "grolf " * 5000)]
 
 
-def test_marginals_equal_all_taggings():
+@pytest.mark.parametrize("run", [64, 7, 3, 2])
+def test_marginals_equal_all_taggings(monkeypatch, run):
+    monkeypatch.setattr(toxicity, "CHAIN", run)
     draw = np.random.default_rng(0)
     scores, steps = draw.normal(size=7), np.array([-0.7, 0.3, 0.9])
     total, toxic, pairs = 0.0, np.zeros(7), np.zeros(3)
@@ -61,6 +64,16 @@ def test_marginals_equal_all_taggings():
     assert np.allclose(got, toxic / total) and np.allclose(steps_taken, pairs / total)
 
 
+def test_marginals_do_not_depend_on_runs_or_neighbours(monkeypatch):
+    draw = np.random.default_rng(1)
+    counts, steps = np.array([150, 0, 64, 1, 700, 65]), np.array([-3.0, -1.0, 1.5])
+    scores = draw.normal(-1, 4, size=counts.sum())
+    chances, pairs = marginals(scores, Chains.of(counts), steps)
+    monkeypatch.setattr(toxicity, "CHAIN", 1000)
+    whole, whole_pairs = marginals(scores, Chains.of(counts), steps)
+    assert np.allclose(chances, whole) and np.allclose(pairs, whole_pairs)
+
+
 def test_toxic_texts_and_passages_are_found(spark):
     texts, labels = made_up()
     docs, known = frames(spark, texts + ODD, [*labels, (None, 1, 1), (3, None, None)])
