@@ -85,6 +85,7 @@ class Discriminant:
     means: np.ndarray
     whiteners: np.ndarray
     determinants: np.ndarray
+    taught: bool  # whether both classes had rows to learn from
 
     def score(self, rows: np.ndarray) -> np.ndarray:
         """The probability of class 1."""
@@ -112,7 +113,7 @@ def fit_discriminant(counts: np.ndarray, sums: np.ndarray, products: np.ndarray,
     shrunk = (1 - shrinkage) * spread + shrinkage * pooled
     factors = np.linalg.cholesky(shrunk)
     return Discriminant(np.log((counts + 1) / (counts.sum() + 2)), means, np.linalg.inv(factors),
-                        2 * np.log(np.einsum("cii->ci", factors)).sum(axis=1))
+                        2 * np.log(np.einsum("cii->ci", factors)).sum(axis=1), bool(counts.all()))
 
 
 def measure_texts(docs: DataFrame) -> DataFrame:
@@ -182,8 +183,13 @@ def quality_scores(docs: DataFrame, labels: DataFrame, folds: int = 4, held_out:
 
 
 def of_good_quality(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows of ``docs`` that a model learned from ``labels`` scores at ``threshold`` or higher."""
+    """The rows of ``docs`` that a model learned from ``labels`` scores at ``threshold`` or higher.
+
+    All rows stay if ``labels`` teach nothing about one of the classes.
+    """
     model = train(measure_texts(docs), labels, folds=4, held_out=2)
+    if not model.taught:
+        return docs
     return keep_texts(docs, lambda texts: model.score(text_statistics(texts)) >= threshold)
 
 

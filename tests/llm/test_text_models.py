@@ -118,6 +118,12 @@ def test_poor_texts_are_found(spark):
     assert left.columns == docs.columns and {r.doc_id for r in left.collect()} >= {i for i, q in truth.items() if q}
 
 
+def test_without_labels_of_both_classes_all_texts_are_good(spark):
+    texts, labels = made_up(50)
+    for some in ([], [(i + 1000, t, q) for i, t, q in labels], [r for r in labels if not r[2]]):
+        assert of_good_quality(*frames(spark, texts, some)).count() == len(texts)
+
+
 def test_statistics_do_not_depend_on_neighbours():
     texts = ["One two two.\nThree!", "", None, "### a###", "two", "two"]
     together = text_statistics(pa.array(texts))
