@@ -217,12 +217,16 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: str = "0.8") ->
 def without_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """One row of ``docs`` for each group of near duplicates: that of its least doc_id.
 
-    Of rows that repeat a doc_id one stays.  Rows without a doc_id stay, one
-    for each different text.
+    Every different pair of doc_id and text is a document of its own, so
+    unlike texts stay even if they share a doc_id or have none.
     """
-    kept = near_duplicates(docs, **options).where("kept").select("doc_id").distinct()
-    named = docs.where("doc_id is not null").join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.unionByName(docs.where("doc_id is null").dropDuplicates(["text"]))
+    key = F.xxhash64("doc_id", "text")
+    groups = near_duplicates(docs.select(key.alias("doc_id"), "text"), **options) \
+        .select(F.col("doc_id").alias("_key"), "component_id").distinct()
+    first = F.struct(F.col("doc_id").isNull(), "doc_id", "_key")
+    kept = docs.select("doc_id", key.alias("_key")).join(groups, "_key").groupBy("component_id") \
+        .agg(F.min(first)["_key"].alias("_key")).select("_key")
+    return docs.withColumn("_key", key).join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)
 
 
 def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:

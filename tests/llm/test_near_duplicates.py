@@ -80,7 +80,14 @@ def test_repeated_rows_and_missing_ids(spark):
                    (True, 0, 0, False), (True, 0, 3, False)]
     left = nd.without_near_duplicates(docs.union(docs)).collect()
     assert sorted((r.doc_id or 0, r.text or "") for r in left) == [
-        (0, text), (0, "other words here"), (3, text), (9, "")]
+        (0, "other words here"), (3, text), (9, "")]
+
+
+def test_unlike_texts_stay_and_copies_go_whatever_their_ids(spark):
+    one, two, three = (" ".join(f"{c}{i}" for i in range(60)) for c in "abc")
+    rows = [(1, one), (1, two), (2, one + " more"), (None, two + " more"), (None, three), (None, three + " more"), (3, None)]
+    left = nd.without_near_duplicates(spark.createDataFrame([(i, t, "", 0, "") for i, t in rows], SCHEMA)).collect()
+    assert sorted((r.doc_id or 0, (r.text or "-")[0]) for r in left) == [(0, "c"), (1, "a"), (1, "b"), (3, "-")]
 
 
 def test_empty_table(spark):
