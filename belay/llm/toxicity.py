@@ -10,6 +10,7 @@ up to a document's score and name the passages that cause it.
 
 from __future__ import annotations
 
+import pickle
 import re
 import string
 from array import array
@@ -27,8 +28,8 @@ from belay.llm.shingles import keep_texts, slices
 
 CHAIN = 64  # words in a run; the runs of a text pass their evidence on to each other
 BEGINNINGS = range(3, 10)  # lengths of word beginnings that are features
-SAMPLE = 2000  # texts of each class that the model is fitted on at most
-SAMPLE_BYTES = 8 << 20  # of each class; the text that reaches it is the last one fitted on
+SAMPLE = 2500  # texts of each class that the model is fitted on at most
+SAMPLE_BYTES = 10 << 20  # of each class; the text that reaches it is the last one fitted on
 UNTAUGHT = 0.1  # highest score where labelled texts of one class are missing
 EVIDENCE = 1.5  # least log odds, two standard errors below the estimate, of a toxic word family
 MARKS = string.punctuation + "«»„“”‘’…–—¿¡"
@@ -273,11 +274,19 @@ def train(docs: DataFrame, labels: DataFrame, folds: int, held_out: int, sample:
                 picked.append((r["name"], c))
             total += r["bytes"]
     both = docs.sparkSession.createDataFrame(picked, "name bigint, toxic int")
-    rows = docs.join(F.broadcast(both), F.xxhash64(docs["text"]) == both["name"]) \
-        .select("text", "toxic").dropDuplicates().toArrow()
-    rows = rows.sort_by([("toxic", "ascending"), ("text", "ascending")])
+    rows = docs.join(F.broadcast(both), F.xxhash64(docs["text"]) == both["name"]).select("text", "toxic").dropDuplicates()
     share = (sizes.get(1, 0) + 1) / (sum(sizes.values()) + 2)
-    return fit_toxicity(rows["text"].combine_chunks().cast(pa.string()), rows["toxic"].to_numpy().astype(np.int64), share)
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schema = pa.schema([("text", pa.string()), ("toxic", pa.int32())])
+        parts = [schema.empty_table(), *(pa.Table.from_batches([batch]).cast(schema) for batch in batches)]
+        texts = pa.concat_tables(parts).sort_by([("toxic", "ascending"), ("text", "ascending")])
+        model = fit_toxicity(texts["text"].combine_chunks(), texts["toxic"].to_numpy().astype(np.int64), share)
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)])], names=["model"])
+
+    # The sample is fitted in one task, whose memory its bounds limit; the driver sees the weights only.
+    fitted = rows.repartition(1).mapInArrow(fit, "model binary").first()
+    return pickle.loads(fitted["model"]) if fitted else fit_toxicity(pa.array([], pa.string()), np.empty(0, np.int64), share)
 
 
 def offending_spans(text: str, chances: np.ndarray) -> list[dict]:
