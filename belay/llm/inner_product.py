@@ -66,12 +66,22 @@ def bounds(group: Node, nodes: list[Node]) -> np.ndarray:
     return most + 1e-9 * (np.abs(most) + 1)  # never below the true bound through rounding
 
 
+def whole_numbers(vectors: np.ndarray, largest: float) -> np.ndarray:
+    """Vectors of whole numbers in the fastest type that holds inner products up to ``largest`` exactly."""
+    if largest < 2**53:
+        return vectors
+    if largest < 2**62:
+        return vectors.astype(np.int64)
+    return np.array([[int(x) for x in v] for v in vectors], dtype=object)
+
+
 class TopK:
     """The best ``k`` scores and ids so far of every query; ties go to the smaller id."""
 
     def __init__(self, queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, ids: np.ndarray, k: int):
         self.queries, self.query_ids, self.rows, self.ids = queries, query_ids, rows, ids
-        self.scores = np.full((len(queries), k), -np.inf)
+        self.none = -(2**63 - 1) if queries.dtype == np.int64 else -np.inf  # below every score
+        self.scores = np.full((len(queries), k), self.none, dtype=queries.dtype)
         self.found = np.full((len(queries), k), np.iinfo(np.int64).max)
 
     def worst(self, group: Node) -> float:
@@ -81,7 +91,9 @@ class TopK:
         """Score all points of ``node`` for all queries of ``group``."""
         q, ids = group.points, self.ids[node.points]
         scores = self.queries[q] @ self.rows[node.points].T
-        scores[self.query_ids[q][:, None] == ids] = -np.inf
+        if scores.dtype == object:
+            scores = np.clip(scores, -2**63, 2**63 - 1)
+        scores[self.query_ids[q][:, None] == ids] = self.none
         better = (scores >= self.scores[q, -1:]).any(axis=1)
         q, scores = q[better], scores[better]
         scores = np.concatenate([self.scores[q], scores], axis=1)
@@ -120,17 +132,16 @@ def highest_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 10,
 
     Vectors that are null or hold null or non-finite components, and rows
     without a vec_id, take no part; a query meets only vectors of its own
-    length.  Rows that repeat a vec_id count once.  Scores must stay below
-    2**53 in size, which components below a million times unity do.
+    length.  Rows that repeat a vec_id count once.  Vectors of any size are
+    scored exactly; a score beyond the range of a bigint counts as its limit.
     """
 
     def search(rows, ids, asked, query_ids):
         rows, asked = np.floor(scale * rows), np.floor(scale * asked)
-        if np.linalg.norm(rows, axis=1).max() * np.linalg.norm(asked, axis=1).max() >= 2**53:
-            raise ValueError("components are too large for exact scores")
-        top = TopK(asked, query_ids, rows, ids, k)
+        largest = np.linalg.norm(rows, axis=1).max() * np.linalg.norm(asked, axis=1).max()
+        top = TopK(whole_numbers(asked, largest), query_ids, whole_numbers(rows, largest), ids, k)
         descend(cover_tree(asked), [cover_tree(rows)], top)
-        q, place = np.nonzero(np.isfinite(top.scores))
+        q, place = np.nonzero(top.scores != top.none)
         return q, top.found[q, place], top.scores[q, place].astype(np.int64)
 
     return search_blocks(vectors, queries, search, k, score="bigint", largest=True)

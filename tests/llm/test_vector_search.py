@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 from belay.llm import vectors
 from belay.llm.inner_product import highest_inner_products
@@ -75,6 +76,18 @@ def test_inner_products_are_exact(spark, monkeypatch):
         assert best == [(i, -s) for s, i in scores]
 
 
+@pytest.mark.parametrize("size", [3e5, 1e6, 1e9, 1e30])
+def test_inner_products_of_large_vectors_are_exact(spark, size):
+    draw = np.random.default_rng(6)
+    rows = [(i, [float(np.float32(x)) for x in size * draw.standard_normal(4)]) for i in range(300)]
+    rows += [(300 + i, rows[i][1]) for i in range(5)]
+    data = table(spark, rows)
+    known = {i: [int(np.floor(1024 * x)) for x in v] for i, v in rows}
+    for q, best in by_query(highest_inner_products(data, data.where("vec_id % 20 = 0"), k=10)).items():
+        scores = [(max(-2**63, min(2**63 - 1, sum(a * b for a, b in zip(v, known[q], strict=True)))), i) for i, v in known.items() if i != q]
+        assert best == [(i, s) for s, i in sorted(scores, key=lambda x: (-x[0], x[1]))[:10]]
+
+
 def test_empty_tables(spark):
     none = table(spark, [])
     assert nearest_neighbours(none, none).collect() == []
