@@ -67,6 +67,24 @@ def url_tokens(url: Column, host: Column, path: Column) -> Column:
         named("query", F.regexp_extract_all(url, F.lit(r"[?&]([^=&#]+)"), 1)))), F.array().cast("array<string>"))
 
 
+def merge_tokens(judged: DataFrame, min_support: float) -> DataFrame:
+    """Put one name on all tokens that occur in exactly the same labelled URLs.
+
+    Rules cannot tell such tokens apart, but their number doubles with each
+    of them.  Only tokens of enough support are compared, and few are.
+    """
+    labelled = judged.where("stated is not null")
+    least = min_support * labelled.count()
+    places = labelled.select(F.explode("tokens").alias("token"), F.xxhash64("page_id", "host", "path", "tokens").cast("decimal(20,0)").alias("place"))
+    same = places.groupBy("token").agg(F.count("*").alias("n"), F.sum("place").alias("places")).where(F.col("n") >= least) \
+        .groupBy("n", "places").agg(F.array_sort(F.collect_list("token")).alias("tokens")).where(F.size("tokens") > 1).collect()
+    names = {token: r["tokens"][0] for r in same for token in r["tokens"][1:]}
+    if not names:
+        return judged
+    known = F.create_map(*(F.lit(x) for pair in names.items() for x in pair))
+    return judged.withColumn("tokens", F.array_distinct(F.transform("tokens", lambda t: F.coalesce(F.try_element_at(known, t), t))))
+
+
 def judge_urls(pages: DataFrame, rules: Sequence[Rule] = SITE_RULES, min_support: float = 0.01,
                min_confidence: float = 0.8) -> DataFrame:
     """Allow or block every URL.
@@ -86,6 +104,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule] = SITE_RULES, min_support
         fitting_rule(F.col("host"), F.col("path"), rules, lambda r: r.host + r.path).alias("rule"),
         fitting_rule(F.col("host"), F.col("path"), rules, lambda r: r.verdict).alias("stated"),
         url_tokens(F.col("url"), F.col("host"), F.col("path")).alias("tokens")), "urls")
+    judged = merge_tokens(judged, min_support)
 
     labelled = judged.where("stated is not null").select(
         F.array_append("tokens", F.concat(F.lit("verdict:"), "stated")).alias("items"))

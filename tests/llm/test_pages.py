@@ -47,6 +47,15 @@ def test_mined_rules_carry_over_to_other_urls(spark):
     assert (got[200], got[201]) == ("block", "allow")
 
 
+def test_tokens_that_always_occur_together_do_not_multiply_rules(spark):
+    together = "&".join(f"p{i}=1" for i in range(24))
+    rows = [(i, f"http://shop{i}.net/casino?{together}", None) for i in range(40)]
+    rows += [(100 + i, f"http://b{i}.org/fr/news?{together[:3]}", None) for i in range(40)]
+    rows += [(200, "http://q.example.com/x?p7=2", None), (201, "http://q.example.com/x?p0=2", None), (202, "http://q.example.com/news", None)]
+    got = {r.page_id: r.verdict for r in judge_urls(pages(spark, rows)).collect()}
+    assert (got[200], got[201], got[202]) == ("block", "allow", "allow")
+
+
 def test_no_pages(spark, tmp_path):
     none = pages(spark, [])
     assert judge_urls(none).collect() == []
