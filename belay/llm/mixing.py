@@ -44,8 +44,8 @@ def word_count(text: Column) -> Column:
 
 
 def place(seed: int) -> Column:
-    """A document's seeded place in the sampling order, 0 to 2**63 - 1."""
-    return F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 1)
+    """A document's seeded place in the sampling order, 0 to 2**63 - 1, by its id and text."""
+    return F.shiftrightunsigned(F.xxhash64("doc_id", "text", F.lit(seed)), 1)
 
 
 def sampling_steps(sizes: DataFrame, rests: dict[str | None, float]) -> dict[str | None, list[tuple[int, int, float]]]:
@@ -77,15 +77,18 @@ def mixing_plan(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: floa
                 seed: int = 17) -> DataFrame:
     """Add size, source_size, target and repeats (how often the mix takes the document) to ``docs``.
 
+    Columns that already have one of these names are replaced.
+
     ``docs`` needs ``doc_id``, ``text`` and ``source``.  Sizes are words.
     Sources in code-point order, null last, take the ``weights`` in turn and
     together fill ``share`` times the size of all documents, each at most
     ``epochs`` times its own.  The same seed gives the same mix.  Documents
-    without words are taken with their source's whole repetitions only.
+    without words are taken with their source's whole repetitions only.  Rows
+    equal in id and text are sampled together.
     One row per source passes through the driver, never one per document.
     """
     spark = docs.sparkSession
-    sized = docs.withColumn("size", word_count(F.col("text")))
+    sized = docs.drop("source_size", "target", "repeats").withColumn("size", word_count(F.col("text")))
     narrow = stored(sized.select("source", "size", place(seed).alias("place")), "sizes")
     totals = sorted(((r["source"], r["size"]) for r in narrow.groupBy("source").agg(F.sum("size").alias("size"))
                      .collect()), key=lambda r: (r[0] is None, r[0] or ""))
@@ -106,9 +109,9 @@ def mixing_plan(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: floa
 
 def mix(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: the rows of ``docs``, each as often as its plan says."""
-    columns = docs.columns
-    planned = mixing_plan(docs, **options).where("repeats > 0")
-    return planned.withColumn("_turn", F.explode(F.expr("sequence(1, repeats)"))).select(*columns)
+    rows = docs.select("doc_id", "text", "source", F.struct(*docs.columns).alias("row"))
+    planned = mixing_plan(rows, **options).where("repeats > 0")
+    return planned.select("row", F.explode(F.expr("sequence(1, repeats)"))).select("row.*")
 
 
 def mixed_sources(spark: SparkSession, base: str) -> DataFrame:

@@ -74,6 +74,14 @@ def test_mix_repeats_whole_rows_and_reruns_agree(spark):
     assert mix(data).columns == data.columns
 
 
+def test_mix_keeps_columns_whatever_their_names(spark):
+    rows = [(i, "a b c", "s", f"size{i}", f"target{i}", i) for i in range(20)]
+    data = spark.createDataFrame(rows, "doc_id bigint, text string, source string, size string, target string, repeats int")
+    taken = mix(data, share=1, epochs=1)
+    assert taken.columns == data.columns
+    assert sorted(map(tuple, taken.collect())) == rows
+
+
 def test_empty_tables(spark):
     none = docs(spark, [])
     assert shard_documents(none).collect() == []
