@@ -35,6 +35,7 @@ from belay.plans.memberships import active_membership_flag, active_on, roster, t
 from belay.plans.parties import party_attendee_flag, party_headcount_flag, party_host_flag
 from belay.plans.revenue import categorize, pos_sale_rows
 from belay.plans.visits import parse_transfers
+from belay.sources.parts import list_parts, read_parts, write_parts
 from belay.sources.sinks import read_current, read_log, warehouse, write_run_partition, write_table
 from belay.sources.tables import read_table
 
@@ -52,6 +53,8 @@ PURCHASE_EVENTS = (
     ("Event Booking", "event_booking"),
     ("Retail", "retail_purchase"),
 )
+# Timeline events that jobs of their own add.
+ADDED_EVENTS = ("email_sent",)
 # Flag types that never expire.
 PERSISTENT_FLAGS = ("active_membership",)
 FLAG_TTL_DAYS = 14
@@ -190,10 +193,28 @@ def timeline(spark: SparkSession, base: str) -> DataFrame:
 
 
 def timeline_build(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """The unified per-customer event timeline, stored partitioned by event type."""
+    """The unified per-customer event timeline, stored by event type.
+
+    Events that other jobs have added, such as mailings, stay as they are.
+    """
     root = out.rstrip("/") if out else warehouse(spark, base)
-    version = write_table(timeline(spark, base), root, "timeline", partition_by=["event_type"])
-    return spark.read.parquet(version).select(*TIMELINE_COLUMNS)
+    own = set(list_parts(spark, root, "timeline") or ()) - set(ADDED_EVENTS)
+    write_parts(timeline(spark, base), root, "timeline", F.col("event_type"), replaced=own)
+    return read_parts(spark, root, "timeline", set(list_parts(spark, root, "timeline")) - set(ADDED_EVENTS)).select(*TIMELINE_COLUMNS)
+
+
+def add_to_timeline(events: DataFrame, root: str, event_type: str, key: Column) -> None:
+    """Add those events of one type to the stored timeline that it does not hold yet.
+
+    ``key`` tells the events of a customer apart, from the columns of the
+    timeline.  Only the stored events of this type are read.
+    """
+    spark = events.sparkSession
+    stored = read_parts(spark, root, "timeline", [event_type])
+    if stored is not None:
+        held = stored.select("customer_id", key.alias("_key"))
+        events = events.withColumn("_key", key).join(held, ["customer_id", "_key"], "left_anti")
+    write_parts(events.select(*TIMELINE_COLUMNS), root, "timeline", F.col("event_type"), replaced=[])
 
 
 # ---------------------------------------------------------------- history

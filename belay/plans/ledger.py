@@ -23,7 +23,8 @@ from belay.operators.dedupe import latest_per_key
 from belay.operators.spread import spread_by_share
 from belay.plans.common import card_sales, succeeded_refunds
 from belay.plans.revenue import categorize, link_refunds, pos_sale_rows
-from belay.sources.sinks import read_current, warehouse, write_table
+from belay.sources.parts import read_parts, write_parts
+from belay.sources.sinks import keep_snapshot, warehouse
 from belay.sources.tables import read_table
 
 # Plan size of a payment: the first keyword its description contains.
@@ -300,32 +301,45 @@ def ledger_date_range_merge(spark: SparkSession, base: str, start: dt.date | Non
 
     ``start`` defaults to ``days`` days before ``end``.  When no ledger is
     stored yet under ``out`` (or the warehouse), the whole history is built
-    and stored first.  The merged ledger is written as a new version and
-    returned.
+    and stored first.  Only the months of the range are read and written;
+    the whole ledger is returned.
     """
     start = start or (end - dt.timedelta(days=days))
     root = out.rstrip("/") if out else warehouse(spark, base)
-    stored = read_current(spark, root, "ledger")
-    if stored is None:
-        write_table(ledger_rows(*_landed(spark, base)), root, "ledger")
-        stored = read_current(spark, root, "ledger")
+    stored_ledger(spark, base, out)
+    first, last = start.year * 12 + start.month - 1, end.year * 12 + end.month - 1
+    months = [f"{m // 12:04d}-{m % 12 + 1:02d}" for m in range(first, last + 1)]
+    stored = read_parts(spark, root, "ledger", months).select(*LEDGER_COLUMNS)
     fresh = ledger_rows(*_landed(spark, base), start=start, end=end)
-    merged = merge_date_range(stored, fresh, start, end)
-    version = write_table(merged.select(*LEDGER_COLUMNS), root, "ledger", as_of=end)
-    return spark.read.parquet(version)
+    write_parts(merge_date_range(stored, fresh, start, end).select(*LEDGER_COLUMNS), root, "ledger", _month(), replaced=months)
+    merged = read_parts(spark, root, "ledger").select(*LEDGER_COLUMNS)
+    keep_snapshot(merged, root, "ledger", end)
+    return merged
+
+
+def _month() -> Column:
+    return F.coalesce(F.date_format("date", "yyyy-MM"), F.lit("none"))
 
 
 def ledger_build(spark: SparkSession, base: str, as_of: dt.date = config.AS_OF_DATE,
                  out: str | None = None) -> DataFrame:
-    """Full build of the categorized ledger, stored as the current ledger version.
+    """Full build of the categorized ledger, stored by month in place of the one before.
 
     Card sales, refunds (linked or spread) and point-of-sale lines are
     unioned in one plan; on the first day of a month a dated snapshot is
     kept as well.
     """
     root = out.rstrip("/") if out else warehouse(spark, base)
-    version = write_table(ledger_rows(*_landed(spark, base)), root, "ledger", as_of=as_of)
-    return spark.read.parquet(version)
+    write_parts(ledger_rows(*_landed(spark, base)).select(*LEDGER_COLUMNS), root, "ledger", _month())
+    built = read_parts(spark, root, "ledger").select(*LEDGER_COLUMNS)
+    keep_snapshot(built, root, "ledger", as_of)
+    return built
+
+
+def stored_ledger(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """The stored ledger, which is built first if there is none yet."""
+    stored = read_parts(spark, out.rstrip("/") if out else warehouse(spark, base), "ledger")
+    return ledger_build(spark, base, out=out) if stored is None else stored.select(*LEDGER_COLUMNS)
 
 
 # ---------------------------------------------------------------- audits

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from belay import config
 from belay.functions.contacts import email_key
 from belay.functions.dates import parse_free_date
-from belay.plans.audience import CONTRACT_COLUMNS, log_flag_events
-from belay.sources.sinks import warehouse
+from belay.plans.audience import CONTRACT_COLUMNS, add_to_timeline, log_flag_events
+from belay.sources.sinks import store, warehouse
 from belay.sources.tables import read_table
 
 # Action types that ads are judged by.
@@ -46,6 +46,51 @@ def discount_sent_flag(spark: SparkSession, base: str, as_of: dt.datetime = conf
     return flags
 
 
+def email_events(campaigns: DataFrame, patrons: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One email-sent event per campaign and customer, and the addresses of each campaign that no patron has.
+
+    Recipients are matched by address, the smallest customer_id if several
+    patrons share it.  Bounced mails count as sent.
+    """
+    sent = campaigns.where("send_time is not null").select(
+        "campaign_id", F.col("send_time").alias("event_time"), "subject_line", "offer_type", "offer_amount", "offer_code",
+        F.explode(F.array_distinct(F.transform("recipients", lambda r: email_key(r["email_address"])))).alias("recipient_email")) \
+        .where("recipient_email <> ''")
+    owners = patrons.groupBy(email_key(F.col("email")).alias("recipient_email")).agg(F.min("customer_id").alias("customer_id"))
+    matched = sent.join(owners, "recipient_email", "left")
+    offer = F.coalesce("offer_type", "offer_amount", "offer_code").isNotNull()
+    events = matched.where("customer_id is not null").select(
+        "campaign_id", "customer_id", F.lit("email_sent").alias("event_type"), "event_time", "recipient_email", "subject_line",
+        offer.alias("has_offer"), "offer_type", "offer_amount", "offer_code")
+    return events, matched.where("customer_id is null").select("campaign_id", "recipient_email")
+
+
+def email_events_build(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Turn mailings into timeline events and add the new ones to the stored timeline.
+
+    How many recipients of each campaign match no patron is stored as
+    ``email_recipients_unmatched``.
+    """
+    root = out or warehouse(spark, base)
+    events, unmatched = email_events(read_table(spark, base, "mail_campaigns"), read_table(spark, base, "patrons"))
+    details = F.to_json(F.struct("campaign_id", "recipient_email", "subject_line", "has_offer", "offer_type", "offer_amount", "offer_code"))
+    add_to_timeline(events.select("customer_id", F.col("event_time").alias("event_date"), "event_type",
+                                  F.lit("mail_campaigns").alias("event_source"), details.alias("event_data")),
+                    root, "email_sent", F.get_json_object("event_data", "$.campaign_id"))
+    store(unmatched.groupBy("campaign_id").agg(F.count("*").alias("recipients")), "email_recipients_unmatched", root)
+    return events
+
+
+EMAIL_EVENTS_BUILD_SQL = r"""
+WITH r AS (SELECT DISTINCT campaign_id, lower(regexp_replace(t.r.email_address, '^\s+|\s+$', '', 'g')) AS e
+           FROM (SELECT campaign_id, unnest(recipients) AS r FROM mail_campaigns) t),
+p AS (SELECT lower(regexp_replace(email, '^\s+|\s+$', '', 'g')) AS e, min(customer_id) AS customer_id FROM patrons GROUP BY 1)
+SELECT campaign_id, customer_id, 'email_sent' AS event_type, send_time AS event_time, e AS recipient_email, subject_line,
+       offer_type IS NOT NULL OR offer_amount IS NOT NULL OR offer_code IS NOT NULL AS has_offer, offer_type, offer_amount, offer_code
+FROM r JOIN p USING (e) JOIN mail_campaigns USING (campaign_id) WHERE e <> '' AND send_time IS NOT NULL
+"""
+
+
 DISCOUNT_SENT_FLAG_SQL = r"""
 WITH m AS (SELECT campaign_id, send_time, offer_amount, offer_code, unnest(recipients).email_address AS e FROM mail_campaigns
            WHERE send_time BETWEEN TIMESTAMPTZ '2025-12-31 00:00:00+00' - INTERVAL 3 DAY AND TIMESTAMPTZ '2025-12-31 00:00:00+00'

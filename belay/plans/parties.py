@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from belay import config
-from belay.functions.contacts import email_key, phone_digits, strip
+from belay.functions.contacts import email_key, phone_digits, phone_norm, strip
 from belay.functions.dates import midnight, parse_free_date
 from belay.operators.dedupe import latest_per_key
-from belay.sources.sinks import read_current, store, warehouse
+from belay.sources.parts import read_parts, write_parts
+from belay.sources.sinks import store, warehouse
 from belay.sources.tables import read_table
 
 
@@ -92,6 +93,85 @@ FROM y GROUP BY party_id
 """
 
 
+REMINDER_KEY = ["party_id", "channel", "recipient"]
+REMINDER_LOG = [*REMINDER_KEY, "sent_on", "days_until", "rsvp_id"]
+
+
+def sent_reminders(spark: SparkSession, root: str, log: str = "sent_reminders") -> DataFrame | None:
+    """The send log: one row per party, channel and recipient."""
+    sent = read_parts(spark, root, log)
+    return None if sent is None else sent.select(*REMINDER_LOG)
+
+
+def log_reminders(due: DataFrame, root: str, log: str = "sent_reminders") -> DataFrame:
+    """Log those of ``due`` that nobody was sent yet, and return them.
+
+    The log holds a party, channel and recipient once, so a rerun sends nothing
+    twice.  New rows are added by month; earlier ones are not written again.
+    """
+    spark = due.sparkSession
+    first = due.groupBy(*REMINDER_KEY).agg(F.min(F.struct("sent_on", "rsvp_id", "days_until")).alias("first")).select(*REMINDER_KEY, "first.*")
+    sent = sent_reminders(spark, root, log)
+    new = (first if sent is None else first.join(sent, REMINDER_KEY, "left_anti")).select(*REMINDER_LOG).checkpoint()
+    write_parts(new, root, log, F.date_format("sent_on", "yyyy-MM"), replaced=[])
+    return new
+
+
+def reminder_history(sent: DataFrame) -> DataFrame:
+    """Per party: how many reminders went out, the last day and to whom."""
+    return sent.groupBy("party_id").agg(F.count("*").alias("reminders"), F.max("sent_on").alias("last_sent_on"),
+                                        F.array_sort(F.collect_set("recipient")).alias("recipients"))
+
+
+def reminders_of_period(parties: DataFrame, rsvps: DataFrame, first_day: dt.date, last_day: dt.date) -> DataFrame:
+    """What daily runs from ``first_day`` to ``last_day`` would send, all days at once.
+
+    A run sees the replies given before its day, the latest per rsvp_id.
+    Every reply meets the few days before its party only, so no day is
+    evaluated over all replies.
+    """
+    p = parsed_parties(parties).where("party_day is not null").select("party_id", "party_day")
+    runs = F.sequence(F.greatest(F.date_sub("party_day", 7), F.lit(first_day)), F.least(F.date_sub("party_day", 1), F.lit(last_day)))
+    near = p.where((F.date_sub("party_day", 7) <= F.lit(last_day)) & (F.date_sub("party_day", 1) >= F.lit(first_day)))
+    days = rsvps.join(near, "party_id").select("rsvp_id", F.explode(runs).alias("sent_on")).distinct()
+    seen = rsvps.join(days, "rsvp_id").where(F.col("responded_at") < midnight(F.col("sent_on")))
+    latest = latest_per_key(seen, ["rsvp_id", "sent_on"], ["responded_at"]).where(F.lower(strip(F.col("attending"))) == "yes")
+    left = latest.join(p, "party_id").withColumn("days_until", F.datediff("party_day", "sent_on"))
+    to = F.array(F.struct(F.lit("email").alias("channel"), F.when(F.col("days_until") == 7, email_key(F.col("email"))).alias("recipient")),
+                 F.struct(F.lit("sms").alias("channel"), phone_norm(F.col("phone")).alias("recipient")))
+    return left.where(F.col("days_until").between(1, 7)).select("party_id", "sent_on", "days_until", "rsvp_id", F.explode(to).alias("to")) \
+        .select("party_id", "to.*", "sent_on", "days_until", "rsvp_id").where("recipient <> ''")
+
+
+def party_reminder_log(spark: SparkSession, base: str, first_day: dt.date = config.YEAR_START,
+                       last_day: dt.date = config.YEAR_END, out: str | None = None) -> DataFrame:
+    """Run the reminders of every day of a period, each sent once, and return the log.
+
+    Such a replay keeps a log of its own and leaves that of real
+    sends alone.  What each party was sent is stored as ``reminder_history``.
+    """
+    root = out or warehouse(spark, base)
+    due = reminders_of_period(read_table(spark, base, "parties"), read_table(spark, base, "party_rsvps"), first_day, last_day)
+    log_reminders(due, root, "replayed_reminders")
+    sent = sent_reminders(spark, root, "replayed_reminders")
+    store(reminder_history(sent), "reminder_history", root)
+    return sent.where(F.col("sent_on").between(F.lit(first_day), F.lit(last_day)))
+
+
+PARTY_REMINDER_LOG_SQL = "WITH " + _P + r""",
+d AS (SELECT unnest(generate_series(DATE '2025-01-01', DATE '2025-12-31', INTERVAL 1 DAY))::DATE AS sent_on),
+v AS (SELECT * FROM (SELECT party_rsvps.*, sent_on, row_number() OVER (PARTITION BY rsvp_id, sent_on ORDER BY responded_at DESC, party_id DESC, guest_name DESC, attending DESC NULLS LAST, num_adults DESC NULLS LAST, num_kids DESC NULLS LAST, email DESC NULLS LAST, phone DESC NULLS LAST) AS rn
+                     FROM party_rsvps JOIN d ON responded_at < sent_on::TIMESTAMP AT TIME ZONE 'UTC') WHERE rn = 1),
+y AS (SELECT v.party_id, sent_on, rsvp_id, (party_day - sent_on)::INTEGER AS days_until, lower(regexp_replace(email, '^\s+|\s+$', '', 'g')) AS e,
+             regexp_replace(regexp_replace(phone, '\.0$', ''), '[^0-9]', '', 'g') AS ph
+      FROM v JOIN p ON p.party_id = v.party_id WHERE lower(regexp_replace(attending, '^\s+|\s+$', '', 'g')) = 'yes' AND party_day - sent_on BETWEEN 1 AND 7),
+s AS (SELECT party_id, 'email' AS channel, e AS recipient, sent_on, days_until, rsvp_id FROM y WHERE days_until = 7 AND e <> ''
+      UNION ALL SELECT party_id, 'sms', CASE WHEN length(ph) = 10 THEN '+1' || ph ELSE '+' || ph END, sent_on, days_until, rsvp_id
+      FROM y WHERE length(ph) = 10 OR (length(ph) = 11 AND ph[1] = '1'))
+SELECT * FROM s QUALIFY row_number() OVER (PARTITION BY party_id, channel, recipient ORDER BY sent_on, rsvp_id) = 1
+"""
+
+
 def reminder_recipient(channel: Column, email: Column, phone: Column) -> Column:
     d = phone_digits(phone)
     return F.when(channel == "email", email_key(email)) \
@@ -114,16 +194,14 @@ def reminders_due(parties: DataFrame, rsvps: DataFrame, sent: DataFrame | None,
         F.when(email_ok, F.lit("email")), F.when(text_ok, F.lit("sms")))).alias("channel")) \
         .where(F.col("channel").isNotNull())
     due = due.withColumn("recipient", reminder_recipient(F.col("channel"), F.col("email"), F.col("phone")))
-    if sent is not None:
-        ok = sent.where(F.col("status") == "sent").select("party_id", "channel", "recipient")
-        due = due.join(ok, ["party_id", "channel", "recipient"], "left_anti")
-    return due
+    return due if sent is None else due.join(sent, REMINDER_KEY, "left_anti")
 
 
 def due_reminders(spark: SparkSession, base: str, as_of: dt.date = config.AS_OF_DATE,
                   out: str | None = None) -> DataFrame:
-    """Party reminders due today by email and text."""
-    sent = read_current(spark, out or warehouse(spark, base), "sent_reminders")
+    """Party reminders due today by email and text, without what was sent on an earlier day."""
+    sent = sent_reminders(spark, out or warehouse(spark, base))
+    sent = None if sent is None else sent.where(F.col("sent_on") < F.lit(as_of))
     due = reminders_due(read_table(spark, base, "parties"), read_table(spark, base, "party_rsvps"), sent, as_of)
     return due.select("rsvp_id", "party_id", "channel", "recipient", F.col("days_until").cast("int"))
 
@@ -154,10 +232,16 @@ def render_reminders(due: DataFrame) -> DataFrame:
                       F.when(F.col("channel") == "email", subject).alias("subject"), body.alias("body"))
 
 
-def reminder_outbox(spark: SparkSession, base: str, as_of: dt.date = config.AS_OF_DATE) -> DataFrame:
-    """The due reminders rendered into message texts."""
-    due = reminders_due(read_table(spark, base, "parties"), read_table(spark, base, "party_rsvps"), None, as_of)
-    return render_reminders(due)
+def reminder_outbox(spark: SparkSession, base: str, as_of: dt.date = config.AS_OF_DATE, out: str | None = None) -> DataFrame:
+    """Render the due reminders into message texts and log them as sent.
+
+    A second run gives no message.
+    """
+    root = out or warehouse(spark, base)
+    due = reminders_due(read_table(spark, base, "parties"), read_table(spark, base, "party_rsvps"), None, as_of) \
+        .withColumn("sent_on", F.lit(as_of))
+    new = log_reminders(due.where("recipient <> ''"), root)
+    return render_reminders(due.join(new.select(*REMINDER_KEY, "rsvp_id"), [*REMINDER_KEY, "rsvp_id"], "left_semi"))
 
 
 def _host_matches(parties: DataFrame, patrons: DataFrame, day: Column) -> DataFrame:

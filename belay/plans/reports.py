@@ -19,7 +19,7 @@ from belay.functions.dates import month_of
 from belay.functions.money import MONEY, money_sum
 from belay.functions.text import contains_any
 from belay.plans.common import card_sales
-from belay.plans.ledger import label_rows, ledger_rows
+from belay.plans.ledger import label_rows, stored_ledger
 from belay.plans.memberships import team_reconciliation
 from belay.plans.revenue import categorize
 from belay.plans.visits import family_visits
@@ -30,9 +30,10 @@ PERIODS = {"day": "day", "week": "week", "month": "month"}
 
 def _ledger(spark: SparkSession, base: str, start: dt.date | None = None,
             end: dt.date | None = None) -> DataFrame:
-    t = read_table
-    return ledger_rows(t(spark, base, "payment_intents"), t(spark, base, "card_refunds"),
-                       t(spark, base, "pos_payments"), t(spark, base, "pos_orders"), start=start, end=end)
+    rows = stored_ledger(spark, base)
+    if start is not None:
+        rows = rows.where(F.col("date") >= F.lit(start))
+    return rows if end is None else rows.where(F.col("date") <= F.lit(end))
 
 
 def revenue_by_period(spark: SparkSession, base: str, period: str = "week",

@@ -14,7 +14,8 @@ from belay.operators.sequence import previous_time
 from belay.operators.upsert import upsert_by_key
 from belay.plans.common import checkins
 from belay.plans.memberships import roster, with_features
-from belay.sources.sinks import read_current, store, warehouse
+from belay.sources.parts import parts_of, read_parts, write_parts
+from belay.sources.sinks import keep_snapshot, warehouse
 from belay.sources.tables import read_table
 
 UNKNOWN = "UNKNOWN"
@@ -42,23 +43,44 @@ def with_free_entry(df: DataFrame) -> DataFrame:
 
 
 def merge_checkins(stored: DataFrame | None, deliveries: DataFrame) -> DataFrame:
-    """Keep-last merge by check-in id, newest ``ingested_at`` winning.
+    """Keep-last merge by check-in id, newest ``ingested_at`` winning, then the greatest row.
 
     Order-independent and idempotent: any split of the deliveries into
     batches merged one after another gives the same table.
     """
+    ties = [c for c in CHECKIN_COLUMNS if c not in ("checkin_id", "ingested_at")]
     merged = upsert_by_key(stored, with_free_entry(deliveries).select(*CHECKIN_COLUMNS),
-                           ["checkin_id"], ["ingested_at"], keep="last")
+                           ["checkin_id"], ["ingested_at", *ties], keep="last")
     return merged.select(*CHECKIN_COLUMNS)
 
 
+def store_checkins(deliveries: DataFrame, root: str) -> DataFrame:
+    """Merge deliveries into the stored check-in table and return all of it.
+
+    The table is kept by month of the visit.  Only months that hold a
+    delivered visit, or the stored row of one, are written anew; of all
+    others no more than the ids are read.
+    """
+    spark = deliveries.sparkSession
+    month = F.coalesce(F.date_format("checkin_datetime", "yyyy-MM"), F.lit("none"))
+    ids = read_parts(spark, root, "checkins")
+    if ids is None:
+        write_parts(merge_checkins(None, deliveries), root, "checkins", month)
+    else:
+        held = ids.join(deliveries.select("checkin_id"), "checkin_id", "left_semi").select(F.col("_part").alias("month"))
+        touched = parts_of(held.union(deliveries.select(month)), F.col("month"))
+        stored = read_parts(spark, root, "checkins", touched).drop("_part")
+        write_parts(merge_checkins(stored, deliveries), root, "checkins", month, replaced=touched)
+    return read_parts(spark, root, "checkins").select(*CHECKIN_COLUMNS)
+
+
 def checkins_upsert(spark: SparkSession, base: str, as_of: dt.date = config.AS_OF_DATE,
                     out: str | None = None) -> DataFrame:
-    """Merge delivered visits into the stored check-in table and write a new version."""
+    """Merge delivered visits into the stored check-in table; on the first of a month keep a dated copy."""
     root = out or warehouse(spark, base)
-    stored = read_current(spark, root, "checkins")
-    merged = merge_checkins(stored, read_table(spark, base, "visits"))
-    return store(merged, "checkins", root, as_of=as_of)
+    merged = store_checkins(read_table(spark, base, "visits"), root)
+    keep_snapshot(merged, root, "checkins", as_of)
+    return merged
 
 
 def checkin_reconcile(spark: SparkSession, base: str) -> DataFrame:

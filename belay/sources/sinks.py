@@ -55,13 +55,17 @@ def write_table(df: DataFrame, root: str, name: str, as_of: dt.date | None = Non
     writer.parquet(version)
     (spark.createDataFrame([(version, stamp)], "version string, stamp string")
      .coalesce(1).write.mode("append").json(_pointer(root, name)))
-    if as_of is not None and as_of.day == 1:
-        snap = spark.read.parquet(version).withColumn("snapshot_date", F.lit(as_of))
-        (snap.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("snapshot_date").parquet(f"{root}/{name}_snapshots"))
+    keep_snapshot(spark.read.parquet(version), root, name, as_of)
     return version
 
 
+def keep_snapshot(table: DataFrame, root: str, name: str, as_of: dt.date | None) -> None:
+    """Keep a dated copy of a table if ``as_of`` is the first day of a month."""
+    if as_of is not None and as_of.day == 1:
+        (table.withColumn("snapshot_date", F.lit(as_of)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("snapshot_date").parquet(f"{root}/{name}_snapshots"))
+
+
 def current_version(spark: SparkSession, root: str, name: str) -> str | None:
     if not path_exists(spark, _pointer(root, name)):
         return None

@@ -7,7 +7,9 @@ import datetime as dt
 import pytest
 
 from belay.plans import audience, ledger, visits
+from belay.sources.parts import list_parts
 from belay.sources.sinks import read_current, read_log, store, warehouse, write_run_partition
+from belay.sources.tables import SCHEMAS
 
 DAY = dt.date(2025, 6, 30)
 SCHEMA = "customer_id bigint, flag_type string"
@@ -71,3 +73,36 @@ def test_a_refund_has_the_same_category_in_a_merge_and_a_full_build(spark, sf_di
     assert whole.select(keys).exceptAll(merged.select(keys)).count() == 0
     assert merged.count() == whole.count()
     assert merged.where("pre_tax_amount + tax_amount <> total_amount").count() == 0
+
+
+def visit(checkin: int, customer: int, month: int, ingested: int) -> tuple:
+    """A made-up delivery of a visit."""
+    row = {"checkin_id": checkin, "customer_id": customer, "checkin_datetime": dt.datetime(2025, month, 3), "location_name": "North",
+           "ingested_at": dt.datetime(2025, 6, ingested)}
+    return tuple(row.get(c.split()[0]) for c in SCHEMAS["visits"].split(", "))
+
+
+def test_tied_deliveries_give_one_table_in_any_order(spark, tmp_path):
+    rows = [visit(1, 5, 1, 1), visit(1, 9, 1, 1), visit(1, 7, 2, 1), visit(2, 3, 1, 2), visit(2, 4, 3, 1)]
+    found = set()
+    for i, order in enumerate(([0, 1, 2, 3, 4], [4, 2, 1, 3, 0], [1, 0, 4, 2, 3])):
+        for at in order:
+            table = visits.store_checkins(spark.createDataFrame([rows[at]], SCHEMAS["visits"]), str(tmp_path / str(i)))
+        found.add(tuple(sorted((r.checkin_id, r.customer_id) for r in table.collect())))
+    assert found == {((1, 9), (2, 3))}
+
+
+def test_a_merge_leaves_other_months_alone(spark, sf_dir, tmp_path):
+    root = str(tmp_path)
+    visits.store_checkins(spark.createDataFrame([visit(i, i, i, 1) for i in range(1, 7)], SCHEMAS["visits"]), root)
+    before = list_parts(spark, root, "checkins")
+    # The visit moves from March to May with its correction.
+    visits.store_checkins(spark.createDataFrame([visit(3, 3, 5, 2)], SCHEMAS["visits"]), root)
+    after = list_parts(spark, root, "checkins")
+    assert {m for m in before if before[m] != after.get(m)} == {"2025-03", "2025-05"}
+
+    ledger.ledger_build(spark, sf_dir, out=root)
+    before = list_parts(spark, root, "ledger")
+    ledger.ledger_date_range_merge(spark, sf_dir, end=dt.date(2025, 7, 15), out=root)
+    after = list_parts(spark, root, "ledger")
+    assert {m for m in before if before[m] != after[m]} == {"2025-07"}
