@@ -29,6 +29,7 @@ from belay.functions.hashing import ab_basis, ab_group_of
 from belay.operators.dedupe import latest_per_key
 from belay.operators.sequence import previous_time
 from belay.plans.common import card_sales, checkins, latest_pos_payments
+from belay.plans.discounts import discount_flags
 from belay.plans.graph import shared_passes
 from belay.plans.identity import inherit_parent_contact
 from belay.plans.memberships import active_membership_flag, active_on, roster, trial_purchase_flag, winback_flag
@@ -36,7 +37,7 @@ from belay.plans.parties import party_attendee_flag, party_headcount_flag, party
 from belay.plans.revenue import categorize, pos_sale_rows
 from belay.plans.visits import parse_transfers
 from belay.sources.parts import list_parts, read_parts, write_parts
-from belay.sources.sinks import read_current, read_log, warehouse, write_run_partition, write_table
+from belay.sources.sinks import path_exists, read_log, warehouse, write_run_partition, write_table
 from belay.sources.tables import read_table
 
 FLAG_COLUMNS = ["customer_id", "flag_type", "triggered_date", "priority", "flag_data"]
@@ -63,7 +64,7 @@ FLAG_TTL_DAYS = 14
 COOLDOWN_DAYS = {
     "first_visit_offer": 180, "second_visit_offer": 180, "returned_after_offer": 180,
     "trial_purchase": 14, "winback": 180, "ready_for_membership": 30,
-    "party_host_7d": 7, "party_attendee_7d": 7, "party_headcount_6d": 7,
+    "party_host_7d": 7, "party_attendee_7d": 7, "party_headcount_6d": 7, "discount_sent": 30,
 }
 # Flags that carry an experiment group, and the experiment they enroll in.
 EXPERIMENTS = {"first_visit_offer": "day_pass_offer", "second_visit_offer": "day_pass_offer"}
@@ -219,20 +220,30 @@ def add_to_timeline(events: DataFrame, root: str, event_type: str, key: Column)
 
 # ---------------------------------------------------------------- history
 
+def _party(flag_data: Column) -> Column:
+    """The party that a flag is about; empty for all other flags."""
+    return F.coalesce(F.get_json_object(flag_data, "$.party_id"), F.lit(""))
+
+
 def _recent_flag_sets(history: DataFrame | None, as_of: dt.datetime) -> DataFrame | None:
-    """(customer_id, flag_type) pairs still in their cooldown on ``as_of``."""
+    """(customer_id, flag_type, party) of flags still in their cooldown on ``as_of``."""
     if history is None:
         return None
-    h = history.where(F.col("event_type") == "flag_set").select("customer_id", "flag_type", "event_date")
+    party = _party(F.col("flag_data")) if "flag_data" in history.columns else F.lit("")
+    h = history.where(F.col("event_type") == "flag_set").select("customer_id", "flag_type", party.alias("_party"), "event_date")
     days = F.coalesce(*[F.when(F.col("flag_type") == k, F.lit(v)) for k, v in COOLDOWN_DAYS.items()], F.lit(0))
     recent = h.where((F.col("event_date") <= _ts(as_of))
                      & (F.col("event_date") >= _ts(as_of) - F.make_dt_interval(days)))
-    return recent.select("customer_id", "flag_type").distinct()
+    return recent.select("customer_id", "flag_type", "_party").distinct()
 
 
 def apply_cooldown(flags: DataFrame, history: DataFrame | None, as_of: dt.datetime) -> DataFrame:
+    """Leave out flags set again too soon; flags about a party are too soon for the same party only."""
     recent = _recent_flag_sets(history, as_of)
-    return flags if recent is None else flags.join(recent, ["customer_id", "flag_type"], "left_anti")
+    if recent is None:
+        return flags
+    return flags.withColumn("_party", _party(F.col("flag_data"))) \
+        .join(recent, ["customer_id", "flag_type", "_party"], "left_anti").select(*flags.columns)
 
 
 # ---------------------------------------------------------------- offer rules
@@ -489,6 +500,8 @@ def evaluate_rules(spark: SparkSession, base: str, as_of: dt.datetime,
         apply_cooldown(pack(party_host_flag(spark, base, day), "party_id"), history, as_of),
         apply_cooldown(pack(party_attendee_flag(spark, base, day), "party_id"), history, as_of),
         apply_cooldown(pack(party_headcount_flag(spark, base, day), "party_id", "yes_count"), history, as_of),
+        apply_cooldown(pack(discount_flags(t(spark, base, "mail_campaigns"), patrons, t(spark, base, "flag_events"), as_of),
+                            "campaign_id", "offer_code"), history, as_of),
         pack(active_membership_flag(spark, base, as_of), "plans", "plan_names"),
     ]
     out = parts[0]
@@ -540,11 +553,12 @@ def audience_run(spark: SparkSession, base: str, as_of: dt.datetime = config.AS_
                  out: str | None = None) -> DataFrame:
     """Evaluate every rule, merge and expire flags, log flag events, enroll experiments.
 
-    Cooldowns read the flag event log (earlier run days); the merged flag
-    table is written as a new version, and the run's flag_set events and
-    new experiment entries as that day's partitions of their append-only
-    logs, under ``out`` (or the warehouse).  Rerunning a day replaces only
-    that day's rows.  Returns the current flags.
+    Cooldowns read the flag event log (earlier run days).  The live flags are
+    stored as this day's partition of the ``live_flags`` log, merged with
+    those of the last earlier day; the run's flag_set events and
+    new experiment entries go to logs of their own, under ``out`` (or the
+    warehouse).  Rerunning a day replaces only that day's rows.  Returns the
+    live flags.
     """
     as_of = _as_timestamp(as_of)
     root = out.rstrip("/") if out else warehouse(spark, base)
@@ -554,8 +568,8 @@ def audience_run(spark: SparkSession, base: str, as_of: dt.datetime = config.AS_
     new = evaluate_rules(spark, base, as_of, history)
     new_path = write_table(new, root, "flags_new")
     new = spark.read.parquet(new_path)
-    merged = merge_and_expire(read_current(spark, root, "flags"), new, as_of)
-    flags_path = write_table(merged, root, "flags")
+    merged = merge_and_expire(_stored_flags(spark, root, as_of.date() - dt.timedelta(days=1)), new, as_of)
+    flags_path = write_run_partition(merged, root, "live_flags", as_of.date())
     write_run_partition(flag_set_events(new, as_of), root, "flag_events", as_of.date())
     entries = read_log(spark, root, "experiment_entries")
     if entries is not None:
@@ -565,6 +579,26 @@ def audience_run(spark: SparkSession, base: str, as_of: dt.datetime = config.AS_
     return spark.read.parquet(flags_path)
 
 
+def _stored_flags(spark: SparkSession, root: str, day: dt.date) -> DataFrame | None:
+    """The live flags that the last run on or before ``day`` has stored."""
+    stored = read_log(spark, root, "live_flags")
+    if stored is None:
+        return None
+    last = stored.where(F.col("run_date") <= F.lit(day)).agg(F.max("run_date")).first()[0]
+    return None if last is None else stored.where(F.col("run_date") == F.lit(last)).drop("run_date")
+
+
+def live_flags(spark: SparkSession, base: str, as_of: dt.datetime, out: str | None = None) -> DataFrame:
+    """The flags that live on ``as_of``, set on that day or before.
+
+    Read from what the audience run of the day has stored; without one, it is run first.
+    """
+    root = out.rstrip("/") if out else warehouse(spark, base)
+    if not path_exists(spark, f"{root}/live_flags/run_date={as_of.date()}"):
+        audience_run(spark, base, as_of, out)
+    return _stored_flags(spark, root, as_of.date())
+
+
 # ---------------------------------------------------------------- synced state
 
 def tag_of(flag_type: Column) -> Column:
@@ -572,6 +606,13 @@ def tag_of(flag_type: Column) -> Column:
     return F.translate(flag_type, "_", "-")
 
 
+def tagged_on(events: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """customer_id and flag_type of the tags that the store holds on ``as_of``: synced, and not expired since."""
+    return events.where((F.col("event_type") == "flag_synced") & (F.col("event_time") <= _ts(as_of))
+                        & (F.col("event_time") >= _ts(as_of - dt.timedelta(days=FLAG_TTL_DAYS)))) \
+        .select("customer_id", "flag_type").distinct()
+
+
 def diff_flag_state(desired: DataFrame, current: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Tags to set (desired EXCEPT current) and to clear (current EXCEPT desired), as history rows."""
     d = desired.select("customer_id", "tag").distinct()
@@ -583,12 +624,12 @@ def diff_flag_state(desired: DataFrame, current: DataFrame, as_of: dt.datetime)
 
 def flag_state_diff(spark: SparkSession, base: str, as_of: dt.datetime = config.AS_OF,
                     current: DataFrame | None = None, out: str | None = None) -> DataFrame:
-    """Tags to set and clear so the synced state matches today's flags.
+    """Tags to set and clear so the synced state matches the flags that live today.
 
     ``current`` is the synced (customer_id, tag) state.  By default it is
     the state the last earlier run day left in the ``synced_tags`` log under
-    ``out`` (or the warehouse), and before the first sync the state a sync
-    left yesterday: the flags the rules gave one day before ``as_of``.  The
+    ``out`` (or the warehouse), and before the first one what the landed flag
+    log says was synced by the day before.  The
     desired state is stored as this day's ``synced_tags`` partition and the
     changes as this day's ``tag_history`` partition, so rerunning a day
     recomputes the same changes against the same earlier state.
@@ -596,7 +637,7 @@ def flag_state_diff(spark: SparkSession, base: str, as_of: dt.datetime = config.
     as_of = _as_timestamp(as_of)
     day = as_of.date()
     root = out.rstrip("/") if out else warehouse(spark, base)
-    desired = evaluate_rules(spark, base, as_of).select("customer_id", tag_of(F.col("flag_type")).alias("tag")) \
+    desired = live_flags(spark, base, as_of, out).select("customer_id", tag_of(F.col("flag_type")).alias("tag")) \
         .distinct()
     if current is None:
         synced = read_log(spark, root, "synced_tags")
@@ -605,7 +646,7 @@ def flag_state_diff(spark: SparkSession, base: str, as_of: dt.datetime = config.
             if last is not None:
                 current = synced.where(F.col("run_date") == F.lit(last)).select("customer_id", "tag")
     if current is None:
-        current = evaluate_rules(spark, base, as_of - dt.timedelta(days=1)) \
+        current = tagged_on(read_table(spark, base, "flag_events"), as_of - dt.timedelta(days=1)) \
             .select("customer_id", tag_of(F.col("flag_type")).alias("tag"))
     changes = diff_flag_state(desired, current, as_of).checkpoint()
     write_run_partition(changes, root, "tag_history", day)
@@ -645,9 +686,11 @@ def export_audience(flags: DataFrame, patrons: DataFrame, existing: DataFrame |
 
 
 def audience_export(spark: SparkSession, base: str, as_of: dt.datetime = config.AS_OF) -> DataFrame:
-    """Mailing-list import rows for every flag type from the rules on ``as_of``."""
-    flags = evaluate_rules(spark, base, _as_timestamp(as_of))
-    return export_audience(flags, read_table(spark, base, "patrons"))
+    """Mailing-list import rows for every flag that lives on ``as_of``, without emails that have the tag already."""
+    as_of = _as_timestamp(as_of)
+    patrons = read_table(spark, base, "patrons")
+    tagged = tagged_on(read_table(spark, base, "flag_events"), as_of).join(patrons.select("customer_id", "email"), "customer_id")
+    return export_audience(live_flags(spark, base, as_of), patrons, tagged)
 
 
 def export_profiles(flags: DataFrame, patrons: DataFrame, contracts: DataFrame) -> DataFrame:
@@ -666,7 +709,7 @@ def export_profiles(flags: DataFrame, patrons: DataFrame, contracts: DataFrame)
 
 def profile_export(spark: SparkSession, base: str, as_of: dt.datetime = config.AS_OF) -> DataFrame:
     """Marketing profile outbox with flag booleans and active plan fields."""
-    flags = evaluate_rules(spark, base, _as_timestamp(as_of))
+    flags = live_flags(spark, base, _as_timestamp(as_of))
     return export_profiles(flags, read_table(spark, base, "patrons"), read_table(spark, base, "contracts"))
 
 
@@ -682,7 +725,7 @@ def export_tags(flags: DataFrame, patrons: DataFrame, list_id: str | None = None
 
 def tag_export(spark: SparkSession, base: str, as_of: dt.datetime = config.AS_OF) -> DataFrame:
     """Tag outbox for the flags the rules give on ``as_of``."""
-    flags = evaluate_rules(spark, base, _as_timestamp(as_of))
+    flags = live_flags(spark, base, _as_timestamp(as_of))
     return export_tags(flags, read_table(spark, base, "patrons"))
 
 
@@ -717,7 +760,7 @@ def reachability(flags: DataFrame, patrons: DataFrame, relations: DataFrame) ->
 
 def audience_reachability(spark: SparkSession, base: str, as_of: dt.datetime = config.AS_OF) -> DataFrame:
     """Reach of each flag type's audience on ``as_of``, and the gain from parent contacts."""
-    flags = evaluate_rules(spark, base, _as_timestamp(as_of))
+    flags = live_flags(spark, base, _as_timestamp(as_of))
     return reachability(flags, read_table(spark, base, "patrons"), read_table(spark, base, "relationships"))
 
 
@@ -745,7 +788,8 @@ def journey_funnel(spark: SparkSession, base: str, as_of: dt.datetime = config.A
     later = v.join(per.select("customer_id", "first_trial_visit"), "customer_id") \
         .where(F.col("checkin_datetime") > F.col("first_trial_visit")) \
         .groupBy("customer_id").agg(F.count(F.lit(1)).alias("later_visits"))
-    flags = evaluate_rules(spark, base, as_of).select("customer_id").distinct().withColumn("flagged", F.lit(True))
+    ever = read_table(spark, base, "flag_events").where((F.col("event_type") == "flag_set") & (F.col("event_time") <= _ts(as_of)))
+    flags = live_flags(spark, base, as_of).select("customer_id").union(ever.select("customer_id")).distinct().withColumn("flagged", F.lit(True))
     emails = _contacts(read_table(spark, base, "patrons")).select("customer_id", F.col("email").alias("_p_email"))
     mail = read_table(spark, base, "mail_webhooks").select(
         email_key(F.col("raw_event.email")).alias("_e"), F.col("raw_event.event").alias("ev"))
@@ -877,7 +921,7 @@ def flag_overlap(spark: SparkSession, base: str, as_of: dt.datetime = config.AS_
     Rows with ``kind`` 'type' are per flag type; rows with ``kind``
     'holding' count customers by the number of types they hold.
     """
-    flags = evaluate_rules(spark, base, _as_timestamp(as_of))
+    flags = live_flags(spark, base, _as_timestamp(as_of))
     per_type = flags.groupBy("flag_type").agg(F.count(F.lit(1)).alias("flags"),
                                               F.countDistinct("customer_id").alias("customers"))
     per_customer = flags.groupBy("customer_id").agg(F.countDistinct("flag_type").alias("types"))
@@ -889,20 +933,26 @@ def flag_overlap(spark: SparkSession, base: str, as_of: dt.datetime = config.AS_
                        "customers"))
 
 
-def experiment_audit(spark: SparkSession, base: str, as_of: dt.datetime = config.AS_OF) -> DataFrame:
-    """Entrants per experiment group and entry flag, and flags whose group contradicts their type.
+def audit_entries(entries: DataFrame, patrons: DataFrame) -> DataFrame:
+    """Entrants per experiment group and entry flag, and how many are in a wrong group.
 
-    A first-visit offer belongs to group A and a second-visit offer to B;
-    ``mismatched`` counts entries whose recorded group says otherwise.
+    ``mismatched`` counts entries whose recorded group is not the one that the
+    customer's contact gives today, ``contradicting`` those whose flag
+    belongs to the other group: first-visit offers to A, second-visit offers to B.
     """
+    expected = F.when(F.col("flag_type") == "first_visit_offer", "A").when(F.col("flag_type") == "second_visit_offer", "B")
+    today = _groups(patrons).withColumnRenamed("ab_group", "group_today")
+    return entries.join(today, "customer_id", "left").groupBy("experiment", "ab_group", "flag_type").agg(
+        F.count(F.lit(1)).alias("entrants"), F.count_if(F.col("ab_group") != F.col("group_today")).alias("mismatched"),
+        F.count_if(F.col("ab_group") != expected).alias("contradicting"))
+
+
+def experiment_audit(spark: SparkSession, base: str, as_of: dt.datetime = config.AS_OF, out: str | None = None) -> DataFrame:
+    """Check every stored experiment entry up to ``as_of`` against the customer's group."""
     as_of = _as_timestamp(as_of)
-    flags = evaluate_rules(spark, base, as_of)
-    entries = enroll_experiments(None, flags, as_of)
-    expected = F.when(F.col("flag_type") == "first_visit_offer", "A") \
-        .when(F.col("flag_type") == "second_visit_offer", "B")
-    return entries.groupBy("experiment", "ab_group", "flag_type").agg(
-        F.count(F.lit(1)).alias("entrants"),
-        F.count_if(expected.isNotNull() & (F.col("ab_group") != expected)).alias("mismatched"))
+    live_flags(spark, base, as_of, out)
+    entries = read_log(spark, out or warehouse(spark, base), "experiment_entries").where(F.col("run_date") <= F.lit(as_of.date()))
+    return audit_entries(entries, read_table(spark, base, "patrons"))
 
 
 def event_outbox(spark: SparkSession, base: str, as_of: dt.datetime = config.AS_OF, days: int = 7) -> DataFrame:
@@ -928,7 +978,7 @@ def flag_delivery_check(spark: SparkSession, base: str, as_of: dt.datetime = con
     ``status`` is 'delivered', 'no_email_sent' (address known, nothing
     delivered) or 'no_address'.
     """
-    flags = evaluate_rules(spark, base, _as_timestamp(as_of)).select("customer_id", "flag_type", "triggered_date")
+    flags = live_flags(spark, base, _as_timestamp(as_of)).select("customer_id", "flag_type", "triggered_date")
     c = _contacts(read_table(spark, base, "patrons")).select("customer_id", "email")
     mail = read_table(spark, base, "mail_webhooks").where(F.col("raw_event.event") == "delivered").select(
         email_key(F.col("raw_event.email")).alias("email"), F.col("raw_event.sg_message_id").alias("message_id"),

@@ -11,6 +11,7 @@ from belay import config
 from belay.functions.contacts import email_key
 from belay.functions.dates import parse_free_date
 from belay.plans.audience import CONTRACT_COLUMNS, add_to_timeline, log_flag_events
+from belay.plans.discounts import discount_flags
 from belay.sources.sinks import store, warehouse
 from belay.sources.tables import read_table
 
@@ -24,22 +25,8 @@ def discount_sent_flag(spark: SparkSession, base: str, as_of: dt.datetime = conf
 
     The latest such mail is named.  Nobody is flagged twice within 30 days.
     """
-    now = F.lit(as_of).cast("timestamp")
-    mails = read_table(spark, base, "mail_campaigns").where(
-        F.col("send_time").between(now - F.expr("INTERVAL 3 DAYS"), now) & F.col("offer_amount").contains(offer))
-    sent = mails.select("campaign_id", "send_time", "offer_amount", "offer_code", F.explode("recipients").alias("to")) \
-        .withColumn("email", email_key(F.col("to.email_address"))).where("email <> ''")
-    patrons = read_table(spark, base, "patrons").groupBy(email_key(F.col("email")).alias("email")) \
-        .agg(F.min("customer_id").alias("customer_id"))
-    latest = sent.join(patrons, "email").where("customer_id is not null").groupBy("customer_id").agg(F.min(F.struct(
-        (-F.unix_micros("send_time")).alias("age"), "campaign_id", "send_time", "offer_amount", "offer_code")).alias("mail"))
-    recent = read_table(spark, base, "flag_events").where(
-        (F.col("event_type") == "flag_set") & (F.col("flag_type") == "discount_sent")
-        & F.col("event_time").between(now - F.expr("INTERVAL 30 DAYS"), now)).select("customer_id")
-    flags = latest.join(recent, "customer_id", "left_anti").select(
-        "customer_id", F.lit("discount_sent").alias("flag_type"), now.alias("triggered_date"),
-        F.lit("medium").alias("priority"), "mail.campaign_id", F.col("mail.send_time").alias("email_sent_at"),
-        "mail.offer_amount", "mail.offer_code")
+    flags = discount_flags(read_table(spark, base, "mail_campaigns"), read_table(spark, base, "patrons"),
+                           read_table(spark, base, "flag_events"), as_of, offer)
     details = F.to_json(F.struct("campaign_id", "offer_code"))
     log_flag_events(flags.select(*CONTRACT_COLUMNS, details.alias("flag_data")), out or warehouse(spark, base),
                     as_of, "discount_sent")

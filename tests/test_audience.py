@@ -5,8 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 
-from belay.plans.audience import (apply_cooldown, diff_flag_state, enroll_experiments, export_audience,
-                                  export_tags, merge_and_expire)
+from belay.plans.audience import (_groups, apply_cooldown, audience_run, audit_entries, diff_flag_state, enroll_experiments,
+                                  export_audience, export_tags, flag_state_diff, live_flags, merge_and_expire)
 
 FLAG_SCHEMA = "customer_id bigint, flag_type string, triggered_date timestamp, priority string, flag_data string"
 AS_OF = dt.datetime(2025, 6, 30)
@@ -36,6 +36,40 @@ def test_cooldown_drops_recent_flag_sets_only(spark):
     assert got == [2, 3]
 
 
+def test_party_cooldown_is_per_party(spark):
+    flags = spark.createDataFrame([(1, "party_host_7d", AS_OF, "high", '{"party_id":"a"}'), (1, "party_host_7d", AS_OF, "high", '{"party_id":"b"}')],
+                                  FLAG_SCHEMA)
+    history = spark.createDataFrame([(1, "flag_set", "party_host_7d", dt.datetime(2025, 6, 29), '{"party_id":"a"}')],
+                                    "customer_id bigint, event_type string, flag_type string, event_date timestamp, flag_data string")
+    assert [r.flag_data for r in apply_cooldown(flags, history, AS_OF).collect()] == ['{"party_id":"b"}']
+
+
+def test_audit_finds_entries_in_the_wrong_group(spark):
+    patrons = spark.createDataFrame([(i, f"p{i}@example.com", None) for i in range(40)], "customer_id bigint, email string, phone string")
+    groups = {r.customer_id: r.ab_group for r in _groups(patrons).collect()}
+    assert set(groups.values()) == {"A", "B"}
+    kind = {"A": "first_visit_offer", "B": "second_visit_offer"}
+    wrong = {3, 4}
+    rows = [(i, "day_pass_offer", "AB"[(g == "A") == (i in wrong)], kind["AB"[(g == "A") == (i in wrong)]]) for i, g in groups.items()]
+    rows.append((99, "day_pass_offer", "A", "second_visit_offer"))  # a customer who is no patron any more
+    audit = audit_entries(spark.createDataFrame(rows, "customer_id bigint, experiment string, ab_group string, flag_type string"), patrons).collect()
+    assert sum(r.entrants for r in audit) == 41
+    assert (sum(r.mismatched for r in audit), sum(r.contradicting for r in audit)) == (2, 1)
+
+
+def test_flags_of_earlier_days_stay_in_exports_and_tags(spark, small_dir, tmp_path):
+    out, later = str(tmp_path), AS_OF + dt.timedelta(days=5)
+    first = {(r.customer_id, r.flag_type) for r in audience_run(spark, small_dir, AS_OF, out=out).collect()}
+    flag_state_diff(spark, small_dir, AS_OF, out=out)
+    held = {(r.customer_id, r.flag_type) for r in live_flags(spark, small_dir, later, out).collect()}
+    old = {f for f in first if f[1] != "active_membership"}
+    assert old and old <= held
+    cleared = {(r.customer_id, r.tag) for r in flag_state_diff(spark, small_dir, later, out=out).where("action = 'clear'").collect()}
+    assert not cleared & {(c, t.replace("_", "-")) for c, t in old}
+    # An earlier day can still be read as it was.
+    assert {(r.customer_id, r.flag_type) for r in live_flags(spark, small_dir, AS_OF, out).collect()} == first
+
+
 def test_first_experiment_entry_stands(spark):
     entries = spark.createDataFrame([(1, "day_pass_offer", "A", "first_visit_offer", dt.datetime(2025, 1, 1))],
                                     "customer_id bigint, experiment string, ab_group string, flag_type string, "
@@ -113,7 +147,6 @@ def test_custom_rules_match_brute_force(spark):
 def test_audience_run_twice_is_idempotent_and_cooldown_applies_next_day(spark, small_dir):
     import tempfile
 
-    from belay.plans.audience import audience_run
     from belay.sources.sinks import read_log
 
     out = tempfile.mkdtemp(prefix="belay-audience-test-")
@@ -135,8 +168,6 @@ def test_audience_run_twice_is_idempotent_and_cooldown_applies_next_day(spark, s
 def test_flag_state_diff_reruns_a_day_against_the_same_earlier_state(spark, small_dir):
     import tempfile
 
-    from belay.plans.audience import flag_state_diff
-
     out = tempfile.mkdtemp(prefix="belay-diff-test-")
     first = sorted(tuple(r) for r in flag_state_diff(spark, small_dir, AS_OF, out=out).collect())
     again = sorted(tuple(r) for r in flag_state_diff(spark, small_dir, AS_OF, out=out).collect())
