@@ -12,6 +12,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -122,10 +123,11 @@ def fingerprint(text: Column) -> Column:
     long the text is.
     """
 
-    @F.pandas_udf("string")
-    def of(texts: pd.Series) -> pd.Series:
-        rows = texts.fillna("").tolist()
-        return pd.Series([f for start, end in slices(pa.array(rows), SLICE_BYTES) for f in text_fingerprints(rows[start:end])], dtype=object)
+    @F.arrow_udf("string")
+    def of(texts: pa.Array) -> pa.Array:
+        texts = pc.fill_null(texts, "")
+        parts = (texts.slice(start, end - start).to_pylist() for start, end in slices(texts, SLICE_BYTES))
+        return pa.array([f for part in parts for f in text_fingerprints(part)], pa.string())
 
     return of(text)
 
