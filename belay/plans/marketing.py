@@ -158,3 +158,104 @@ def ad_cost_per_action(spark: SparkSession, base: str, days: int = 90) -> DataFr
     return totals.select("spend", each.alias("a")).select(
         "a.action", "a.actions", "spend",
         F.when(F.col("a.actions") > 0, F.col("spend").cast("double") / F.col("a.actions")).alias("cost_per_action"))
+
+
+# Counters of an ad's daily report, and the text that the types of their actions contain.
+AD_COUNTERS = {
+    "link_clicks": "link_click", "post_engagements": "post_engagement", "page_engagements": "page_engagement", "post_actions": "post",
+    "leads": "lead", "purchases": "purchase", "add_to_carts": "add_to_cart", "registrations": "complete_registration",
+}
+
+
+def ad_insights_ingest(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """One row per ad report with cost ratios and action counters, stored as ``ad_days``.
+
+    An action counts for every text that its type contains.  Ratios are 0 where nothing was shown or clicked.
+    """
+    def ratio(top, bottom: str):
+        return F.when(F.col(bottom) > 0, top.cast("double") / F.col(bottom)).otherwise(F.lit(0.0))
+
+    def counter(word: str):
+        counted = F.filter("actions", lambda a: a["action_type"].contains(word) & a["value"].isNotNull())
+        return F.coalesce(F.aggregate(counted, F.lit(0).cast("bigint"), lambda n, a: n + a["value"]), F.lit(0).cast("bigint"))
+
+    shown = read_table(spark, base, "ad_insights").fillna(0, ["impressions", "clicks"])
+    rows = shown.select(
+        "date", "ad_id", "campaign_id", "impressions", "clicks", "spend", ratio(100 * F.col("clicks"), "impressions").alias("ctr"),
+        ratio(1000 * F.col("spend"), "impressions").alias("cpm"), ratio(F.col("spend"), "clicks").alias("cpc"),
+        *[counter(word).alias(name) for name, word in AD_COUNTERS.items()])
+    return store(rows, "ad_days", out or warehouse(spark, base))
+
+
+AD_INSIGHTS_INGEST_SQL = """
+SELECT date, ad_id, campaign_id, coalesce(impressions, 0) AS impressions, coalesce(clicks, 0) AS clicks, spend,
+       CASE WHEN impressions > 0 THEN 100.0::DOUBLE * coalesce(clicks, 0) / impressions ELSE 0 END AS ctr,
+       CASE WHEN impressions > 0 THEN 1000 * spend::DOUBLE / impressions ELSE 0 END AS cpm,
+       CASE WHEN clicks > 0 THEN spend::DOUBLE / clicks ELSE 0 END AS cpc, """ + ", ".join(
+    f"coalesce(list_sum([a.value FOR a IN actions IF contains(a.action_type, '{word}') AND a.value IS NOT NULL]), 0)::BIGINT AS {name}"
+    for name, word in AD_COUNTERS.items()) + " FROM ad_insights"
+
+
+def campaign_results(campaigns: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Deliveries, opens and clicks per sent campaign, and its clicks per link.
+
+    People are addresses in any case; whoever is listed twice counts once, as
+    delivered if any entry says so.  Equal activity counts once.
+    """
+    sent = campaigns.where("send_time is not null")
+    listed = sent.select("campaign_id", F.explode("recipients").alias("to")).select(
+        "campaign_id", email_key(F.col("to.email_address")).alias("person"), "to.status", "to.activity").where("person <> ''")
+    status = F.when(F.bool_or(F.col("status") == "sent"), "sent").when(F.bool_or(F.col("status") == "soft"), "soft") \
+        .when(F.bool_or(F.col("status") == "hard"), "hard")
+    people = listed.groupBy("campaign_id", "person").agg(status.alias("status")).groupBy("campaign_id").agg(
+        F.count("*").alias("emails_sent"), F.count_if(F.col("status") == "hard").alias("bounces_hard"),
+        F.count_if(F.col("status") == "soft").alias("bounces_soft"))
+    done = listed.select("campaign_id", "person", F.explode("activity").alias("done")).select("campaign_id", "person", "done.*").distinct()
+    opened, clicked = (F.count_if(F.col("action") == a) for a in ("open", "click"))
+    active = done.groupBy("campaign_id", "person").agg(opened.alias("opens"), clicked.alias("clicks")).groupBy("campaign_id").agg(
+        F.sum("opens").alias("opens_total"), F.count_if(F.col("opens") > 0).alias("unique_opens"),
+        F.sum("clicks").alias("clicks_total"), F.count_if(F.col("clicks") > 0).alias("unique_clicks"))
+    links = done.where("action = 'click' and url is not null").groupBy("campaign_id", "url", "person").agg(F.count("*").alias("clicks")) \
+        .groupBy("campaign_id", "url").agg(F.sum("clicks").alias("total_clicks"), F.count("*").alias("unique_clicks"))
+    per_campaign = links.groupBy("campaign_id").agg(F.array_sort(F.collect_list(F.struct("url", "total_clicks", "unique_clicks"))).alias("links"))
+    counts = ["emails_sent", "bounces_hard", "bounces_soft", "opens_total", "unique_opens", "clicks_total", "unique_clicks"]
+    table = sent.join(people, "campaign_id", "left").join(active, "campaign_id", "left").join(per_campaign, "campaign_id", "left") \
+        .fillna(0, counts).withColumn("delivered", F.col("emails_sent") - F.col("bounces_hard") - F.col("bounces_soft"))
+
+    def rate(c: str):
+        return F.when(F.col("delivered") != 0, F.col(c) / F.col("delivered"))
+
+    return table.select(
+        "campaign_id", "campaign_title", "subject_line", "send_time", "emails_sent", "delivered", "bounces_hard", "bounces_soft",
+        "opens_total", "unique_opens", rate("unique_opens").alias("open_rate"), "clicks_total", "unique_clicks",
+        rate("unique_clicks").alias("click_rate"),
+        F.coalesce("links", F.array().cast("array<struct<url: string, total_clicks: bigint, unique_clicks: bigint>>")).alias("links")), links
+
+
+def campaigns_ingest(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """The campaign table, stored as ``campaigns`` beside ``campaign_links``."""
+    root = out or warehouse(spark, base)
+    table, links = campaign_results(read_table(spark, base, "mail_campaigns"))
+    store(links, "campaign_links", root)
+    return store(table, "campaigns", root)
+
+
+CAMPAIGNS_INGEST_SQL = r"""
+WITH c AS (SELECT * FROM mail_campaigns WHERE send_time IS NOT NULL),
+l AS (SELECT campaign_id, lower(regexp_replace(r.email_address, '^\s+|\s+$', '', 'g')) AS person, r.status AS status, r.activity AS activity
+      FROM (SELECT campaign_id, unnest(recipients) AS r FROM c)),
+p AS (SELECT campaign_id, person, CASE WHEN bool_or(status = 'sent') THEN 'sent' WHEN bool_or(status = 'soft') THEN 'soft' WHEN bool_or(status = 'hard') THEN 'hard' END AS status
+      FROM l WHERE person <> '' GROUP BY ALL),
+ps AS (SELECT campaign_id, count(*) AS n, count(*) FILTER (WHERE status = 'hard') AS hard, count(*) FILTER (WHERE status = 'soft') AS soft FROM p GROUP BY ALL),
+a AS (SELECT DISTINCT campaign_id, person, x.action AS action, x.timestamp AS t, x.url AS url
+      FROM (SELECT campaign_id, person, unnest(activity) AS x FROM l WHERE person <> '')),
+s AS (SELECT campaign_id, count(*) FILTER (WHERE action = 'open') AS o, count(DISTINCT person) FILTER (WHERE action = 'open') AS uo,
+             count(*) FILTER (WHERE action = 'click') AS k, count(DISTINCT person) FILTER (WHERE action = 'click') AS uk FROM a GROUP BY ALL),
+u AS (SELECT campaign_id, url, count(*) AS total_clicks, count(DISTINCT person) AS unique_clicks FROM a WHERE action = 'click' AND url IS NOT NULL GROUP BY ALL),
+ul AS (SELECT campaign_id, list({'url': url, 'total_clicks': total_clicks, 'unique_clicks': unique_clicks} ORDER BY url) AS links FROM u GROUP BY ALL)
+SELECT campaign_id, campaign_title, subject_line, send_time, coalesce(n, 0) AS emails_sent, coalesce(n - hard - soft, 0) AS delivered,
+       coalesce(hard, 0) AS bounces_hard, coalesce(soft, 0) AS bounces_soft, coalesce(o, 0) AS opens_total, coalesce(uo, 0) AS unique_opens,
+       coalesce(uo, 0)::DOUBLE / nullif(n - hard - soft, 0) AS open_rate, coalesce(k, 0) AS clicks_total, coalesce(uk, 0) AS unique_clicks,
+       coalesce(uk, 0)::DOUBLE / nullif(n - hard - soft, 0) AS click_rate, coalesce(links, []) AS links
+FROM c LEFT JOIN ps USING (campaign_id) LEFT JOIN s USING (campaign_id) LEFT JOIN ul USING (campaign_id)
+"""

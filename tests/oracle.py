@@ -39,14 +39,14 @@ def _norm(v):
         return ("n", float(v))
     if isinstance(v, float):
         return ("n", v) if not math.isnan(v) else ("nan", 0)
+    if hasattr(v, "asDict"):
+        v = v.asDict()
     if isinstance(v, (list, tuple)):
         return ("l", tuple(_norm(x) for x in v))
     if isinstance(v, dict):
         return ("m", tuple(sorted((k, _norm(x)) for k, x in v.items())))
     if v is None:
         return ("z", 0)
-    if hasattr(v, "asDict"):
-        return _norm(v.asDict())
     return ("s", str(v))
 
 
