@@ -153,7 +153,7 @@ def purchase_events(intents: DataFrame, payments: DataFrame, orders: DataFrame,
     return card.unionByName(pos).where(F.col("event_type").isNotNull())
 
 
-def activity_events(visits: DataFrame, contracts: DataFrame, patrons: DataFrame) -> DataFrame:
+def activity_events(visits: DataFrame, contracts: DataFrame, patrons: DataFrame, root: str) -> DataFrame:
     """Check-ins, plan starts and ends of owners, and shared-pass events."""
     v = checkins(visits).where(F.col("customer_id").isNotNull())
     visit_events = v.select(
@@ -171,7 +171,7 @@ def activity_events(visits: DataFrame, contracts: DataFrame, patrons: DataFrame)
         F.col("owner_id").alias("customer_id"), midnight(F.col("end_date")).alias("event_date"),
         F.lit("membership_cancelled").alias("event_type"), F.lit("contracts").alias("event_source"),
         payload.alias("event_data"))
-    edges = shared_passes(parse_transfers(v), patrons).where(F.col("interaction_type") == "shared_pass")
+    edges = shared_passes(parse_transfers(v), patrons, root).where(F.col("interaction_type") == "shared_pass")
     user = F.when(F.col("customer_id_1") == F.col("purchaser_customer_id"), F.col("customer_id_2")) \
         .otherwise(F.col("customer_id_1"))
     e = edges.select(F.col("purchaser_customer_id").alias("purchaser"), user.alias("user"), "pass_type",
@@ -189,7 +189,7 @@ def timeline(spark: SparkSession, base: str) -> DataFrame:
     t = read_table
     purchases = purchase_events(t(spark, base, "payment_intents"), t(spark, base, "pos_payments"),
                                 t(spark, base, "pos_orders"), t(spark, base, "patrons"), t(spark, base, "contracts"))
-    activity = activity_events(t(spark, base, "visits"), t(spark, base, "contracts"), t(spark, base, "patrons"))
+    activity = activity_events(t(spark, base, "visits"), t(spark, base, "contracts"), t(spark, base, "patrons"), warehouse(spark, base))
     return purchases.unionByName(activity).select(*TIMELINE_COLUMNS)
 
 

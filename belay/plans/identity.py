@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from belay.operators.forest import forest_roots
 from belay.operators.similarity import candidate_pairs, candidate_pairs_shorter, deletion_variants
 from belay.plans.common import checkins
 from belay.plans.visits import parse_transfers
-from belay.sources.sinks import store
+from belay.sources.sinks import read_current, store, warehouse
 from belay.sources.tables import read_table
 
 
@@ -299,10 +301,40 @@ def match_names(names: DataFrame, patrons: DataFrame) -> DataFrame:
         .alias("match_confidence"))
 
 
-def purchaser_name_match(spark: SparkSession, base: str) -> DataFrame:
+def stored_name_matches(names: DataFrame, patrons: DataFrame, root: str) -> DataFrame:
+    """What :func:`match_names` gives, kept from run to run.
+
+    New names meet all patrons, but names matched before meet new patrons
+    only.  Once a patron is gone or has another name, everything is matched again.
+    """
+    spark = names.sparkSession
+    wanted = names.select("purchaser_name").where("purchaser_name is not null").distinct()
+    people = patrons.select("customer_id", "first_name", "last_name").distinct()
+    known, met = read_current(spark, root, "purchaser_matches"), read_current(spark, root, "purchaser_matches_patrons")
+    if known is None or met is None or not met.subtract(people).isEmpty():
+        known = store(match_names(wanted, people), "purchaser_matches", root)
+        store(people, "purchaser_matches_patrons", root)
+        return known
+    new_names, new_people = wanted.join(known, "purchaser_name", "left_anti").checkpoint(), people.subtract(met).checkpoint()
+    found = [known]
+    if not new_names.isEmpty():
+        found.append(match_names(new_names, people))
+    if not new_people.isEmpty():
+        found.append(match_names(known, new_people))
+    if len(found) > 1:
+        order = F.struct(F.array_position(F.array(*map(F.lit, ("exact", "fuzzy", "no_match"))), F.col("match_method")).alias("method"),
+                         (-F.col("match_confidence")).alias("score"), "purchaser_customer_id", "match_method", "match_confidence")
+        best = reduce(DataFrame.unionByName, found).groupBy("purchaser_name").agg(F.min(order).alias("best"))
+        known = store(best.select("purchaser_name", "best.purchaser_customer_id", "best.match_method", "best.match_confidence"),
+                      "purchaser_matches", root)
+        store(people, "purchaser_matches_patrons", root)
+    return known.join(wanted, "purchaser_name", "left_semi")
+
+
+def purchaser_name_match(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Each parsed pass purchaser name matched to a patron, exactly or fuzzily."""
     t = parse_transfers(checkins(read_table(spark, base, "visits")))
-    return match_names(t, read_table(spark, base, "patrons"))
+    return stored_name_matches(t, read_table(spark, base, "patrons"), out or warehouse(spark, base))
 
 
 # ---------------------------------------------------------------- relations and parents

@@ -112,7 +112,8 @@ def campaign_ranking(spark: SparkSession, base: str, as_of: dt.datetime = config
     """The best and worst ``n`` campaigns of the last ``days`` days by click rate, beside the mean rates.
 
     Rates are distinct addresses that opened or clicked, per distinct address
-    that got the mail; a campaign that reached nobody is not ranked.
+    that got the mail; a campaign that reached nobody is not ranked.  A rank
+    is null where a campaign is not among the best or the worst.
     """
     now = F.lit(as_of).cast("timestamp")
     mails = read_table(spark, base, "mail_campaigns").where(
@@ -128,13 +129,16 @@ def campaign_ranking(spark: SparkSession, base: str, as_of: dt.datetime = config
     rates = person.groupBy("campaign_id", "campaign_title", "send_time").agg(
         F.count("*").alias("delivered"), (F.lit(100.0) * F.count_if("opened") / F.count("*")).alias("open_rate"),
         (F.lit(100.0) * F.count_if("clicked") / F.count("*")).alias("click_rate"))
-    # One row per campaign of the period is small enough for a single window.
-    best = F.row_number().over(Window.orderBy(F.col("click_rate").desc(), "campaign_id"))
-    worst = F.row_number().over(Window.orderBy("click_rate", F.col("campaign_id").desc()))
-    ranked = rates.select("*", best.alias("best_rank"), worst.alias("worst_rank"),
-                          F.avg("open_rate").over(Window.partitionBy()).alias("mean_open_rate"),
-                          F.avg("click_rate").over(Window.partitionBy()).alias("mean_click_rate"))
-    return ranked.where((F.col("best_rank") <= n) | (F.col("worst_rank") <= n))
+    rates = rates.checkpoint()
+    means = rates.agg(F.avg("open_rate").alias("mean_open_rate"), F.avg("click_rate").alias("mean_click_rate"))
+    best = rates.orderBy(F.col("click_rate").desc(), "campaign_id").limit(n)
+    worst = rates.orderBy("click_rate", F.col("campaign_id").desc()).limit(n)
+    # The windows see no more than n rows each.
+    best = best.select("campaign_id", F.row_number().over(Window.orderBy(F.col("click_rate").desc(), "campaign_id")).alias("best_rank"))
+    worst = worst.select("campaign_id", F.row_number().over(Window.orderBy("click_rate", F.col("campaign_id").desc())).alias("worst_rank"))
+    ranks = best.join(worst, "campaign_id", "full_outer")
+    return rates.join(ranks, "campaign_id").join(F.broadcast(means)) \
+        .select(*rates.columns, "best_rank", "worst_rank", "mean_open_rate", "mean_click_rate")
 
 
 def ad_cost_per_action(spark: SparkSession, base: str, days: int = 90) -> DataFrame:

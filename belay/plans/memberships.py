@@ -75,13 +75,15 @@ def valid_contracts(contracts: DataFrame) -> DataFrame:
 def memberships_ingest(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Contracts with plan features; contracts lacking a start or end date are set aside.
 
-    The set-aside rows are written to ``memberships_rejected`` so they can be
-    counted and fixed at the source.
+    The set-aside rows are written to ``memberships_rejected``, to be fixed at
+    the source, and their number to ``memberships_rejected_count``.
     """
     c = read_table(spark, base, "contracts")
-    store(c.where(F.col("start_date").isNull() | F.col("end_date").isNull())
-          .select("membership_id", "owner_id", "name", "start_date", "end_date"),
-          "memberships_rejected", out)
+    rejected = store(c.where(F.col("start_date").isNull() | F.col("end_date").isNull())
+                     .select("membership_id", "owner_id", "name", "start_date", "end_date"),
+                     "memberships_rejected", out)
+    store(rejected.agg(F.count("*").alias("contracts"), F.count_if(F.col("start_date").isNull()).alias("without_start"),
+                       F.count_if(F.col("end_date").isNull()).alias("without_end")), "memberships_rejected_count", out)
     m = with_features(valid_contracts(c)).select(
         "membership_id", "owner_id", "name", "start_date", "end_date", "status", "billing_amount",
         *FEATURE_COLUMNS)

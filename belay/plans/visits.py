@@ -360,8 +360,7 @@ def count_since(anchors: DataFrame, events: DataFrame, key: str, since: str, ts:
     full = a.join(daily, key).where(F.col("_d") > F.col("_ad")) \
         .groupBy(key, label).agg(F.sum("_n").alias("_full"))
     ev = events.select(key, ts, F.to_date(ts).alias("_d"))
-    edge = a.join(ev, [key], "inner").where((F.col("_d") == F.col("_ad")) & (F.col(ts) >= F.col(since))) \
-        if False else a.join(ev.withColumnRenamed("_d", "_ad"), [key, "_ad"]).where(F.col(ts) >= F.col(since))
+    edge = a.join(ev.withColumnRenamed("_d", "_ad"), [key, "_ad"]).where(F.col(ts) >= F.col(since))
     edge = edge.groupBy(key, label).agg(F.count(F.lit(1)).alias("_edge"))
     out = a.join(full, [key, label], "left").join(edge, [key, label], "left")
     return out.select(key, label, (F.coalesce("_full", F.lit(0)) + F.coalesce("_edge", F.lit(0)))

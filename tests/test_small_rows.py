@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from belay.plans import accounting, marketing, pages
+from belay.plans import accounting, identity, marketing, pages
 from belay.plans.identity import match_names
 from belay.plans.pass_sales import match_sales
 from belay.sources.tables import SCHEMAS
@@ -58,6 +58,24 @@ def test_purchaser_names(spark):
     assert got == {"Maria Lopez": (3, "exact", 100), "Jonathan Smith": (8, "fuzzy", 97), "Zed Q": (None, "no_match", None)}
 
 
+def test_purchaser_names_are_matched_anew_only_where_needed(spark, tmp_path, monkeypatch):
+    def patrons(*rows):
+        return spark.createDataFrame(rows, "customer_id bigint, first_name string, last_name string")
+
+    def names(*rows):
+        return spark.createDataFrame([(r,) for r in rows], "purchaser_name string")
+
+    asked = []
+    monkeypatch.setattr(identity, "match_names", lambda n, p: asked.append((n.count(), p.count())) or match_names(n, p))
+    first, more = [(5, "Maria", "Lopez"), (8, "Jonathan", "Smithe")], [(4, "maria", "lopez"), (9, "Jonathan", "Smith")]
+    runs = [(names("Maria Lopez", "Jonathan Smith"), patrons(*first)), (names("Maria Lopez", "Jonathan Smith"), patrons(*first)),
+            (names("Maria Lopez", "Jonathan Smith", "Zed Q"), patrons(*first, *more)), (names("Zed Q"), patrons((1, "Zed", "Qu"), *first))]
+    for n, p in runs:
+        got = identity.stored_name_matches(n, p, str(tmp_path))
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, match_names(n, p).collect()))
+    assert asked == [(2, 2), (1, 4), (2, 2), (1, 3)]
+
+
 def test_flag_activity_counts_days_and_parties(spark, tmp_path):
     noon = dt.datetime(2025, 6, 30, 12)
     events = [(1, 1, "flag_set", "winback", noon), (2, 1, "flag_set", "winback", noon), (3, 1, "flag_synced", "other", noon),
