@@ -204,6 +204,13 @@ def timeline_build(spark: SparkSession, base: str, out: str | None = None) -> Da
     return read_parts(spark, root, "timeline", set(list_parts(spark, root, "timeline")) - set(ADDED_EVENTS)).select(*TIMELINE_COLUMNS)
 
 
+def stored_timeline(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """The stored timeline without events that other jobs have added; it is built first if there is none yet."""
+    root = out.rstrip("/") if out else warehouse(spark, base)
+    own = set(list_parts(spark, root, "timeline") or ()) - set(ADDED_EVENTS)
+    return read_parts(spark, root, "timeline", own).select(*TIMELINE_COLUMNS) if own else timeline_build(spark, base, out)
+
+
 def add_to_timeline(events: DataFrame, root: str, event_type: str, key: Column) -> None:
     """Add those events of one type to the stored timeline that it does not hold yet.
 
@@ -959,10 +966,11 @@ def event_outbox(spark: SparkSession, base: str, as_of: dt.datetime = config.AS_
     """Timeline events of the last ``days`` days for customers with an email, as outbox rows.
 
     The event name is the event type in title case; the row carries the
-    event payload for the marketing profile it is sent to.
+    event payload for the marketing profile it is sent to.  Events come from
+    the stored timeline, without mailings, which the mailer itself has sent.
     """
     as_of = _as_timestamp(as_of)
-    t = timeline(spark, base).where((F.col("event_date") <= _ts(as_of))
+    t = stored_timeline(spark, base).where((F.col("event_date") <= _ts(as_of))
                                     & (F.col("event_date") > _ts(as_of) - F.make_dt_interval(F.lit(days))))
     c = _contacts(read_table(spark, base, "patrons")).where(F.col("email").isNotNull())
     j = t.join(c.select("customer_id", "email"), "customer_id")
