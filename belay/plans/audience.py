@@ -35,7 +35,7 @@ from belay.plans.identity import inherit_parent_contact
 from belay.plans.memberships import active_membership_flag, active_on, roster, trial_purchase_flag, winback_flag
 from belay.plans.parties import party_attendee_flag, party_headcount_flag, party_host_flag
 from belay.plans.revenue import categorize, pos_sale_rows
-from belay.plans.visits import parse_transfers
+from belay.plans.visits import TRANSFER_COLUMNS, parse_transfers
 from belay.sources.parts import list_parts, read_parts, write_parts
 from belay.sources.sinks import path_exists, read_log, warehouse, write_run_partition, write_table
 from belay.sources.tables import read_table
@@ -155,7 +155,7 @@ def purchase_events(intents: DataFrame, payments: DataFrame, orders: DataFrame,
 
 def activity_events(visits: DataFrame, contracts: DataFrame, patrons: DataFrame, root: str) -> DataFrame:
     """Check-ins, plan starts and ends of owners, and shared-pass events."""
-    v = checkins(visits).where(F.col("customer_id").isNotNull())
+    v = checkins(visits, "location_name", *TRANSFER_COLUMNS).where(F.col("customer_id").isNotNull())
     visit_events = v.select(
         "customer_id", F.col("checkin_datetime").alias("event_date"), F.lit("checkin").alias("event_type"),
         F.lit("visits").alias("event_source"),
@@ -268,7 +268,7 @@ def _groups(patrons: DataFrame) -> DataFrame:
 
 
 def _day_pass_visits(visits: DataFrame) -> DataFrame:
-    v = checkins(visits).where(F.col("customer_id").isNotNull())
+    v = checkins(visits, "customer_id", "checkin_datetime", "entry_method_description").where(F.col("customer_id").isNotNull())
     return v.where(F.coalesce(F.lower("entry_method_description").contains("day pass"), F.lit(False))) \
         .select("customer_id", F.col("checkin_datetime").alias("t"))
 
@@ -384,7 +384,7 @@ def returned_after_offer_flags(visits: DataFrame, contracts: DataFrame, patrons:
     """Second-visit offer recipients with a check-in after their latest offer, not members now."""
     offers = offers_sent(visits, contracts, patrons).where(F.col("offer_time") <= _ts(as_of)) \
         .groupBy("customer_id").agg(F.max("offer_time").alias("offer_time"))
-    v = checkins(visits).select("customer_id", F.col("checkin_datetime").alias("t")) \
+    v = checkins(visits, "customer_id", "checkin_datetime").select("customer_id", F.col("checkin_datetime").alias("t")) \
         .where(F.col("t") <= _ts(as_of))
     back = v.join(offers, "customer_id").where(F.col("t") > F.col("offer_time")) \
         .groupBy("customer_id", "offer_time").agg(F.min("t").alias("returned_at"),
@@ -456,7 +456,7 @@ def segment_by_sets(spark: SparkSession, base: str, as_of: dt.datetime = config.
     """
     t = read_table
     texters = keyword_texters(t(spark, base, "patrons"), t(spark, base, "sms_messages"))
-    v = checkins(t(spark, base, "visits"))
+    v = checkins(t(spark, base, "visits"), "customer_id", "entry_method_description")
     desc = F.lower(F.col("entry_method_description"))
     users = v.where(F.coalesce(desc.contains("day pass") | desc.contains("entry pass"), F.lit(False))) \
         .select("customer_id")
@@ -783,7 +783,8 @@ def journey_funnel(spark: SparkSession, base: str, as_of: dt.datetime = config.A
     number of visitors reaching each stage.
     """
     as_of = _as_timestamp(as_of)
-    v = checkins(read_table(spark, base, "visits")).where(F.col("checkin_datetime") <= _ts(as_of))
+    v = checkins(read_table(spark, base, "visits"),
+                 "customer_id", "customer_email", "checkin_datetime", "entry_method_description").where(F.col("checkin_datetime") <= _ts(as_of))
     desc = F.lower(F.col("entry_method_description"))
     trial = F.lit(False)
     for w in TRIAL_PASS_WORDS:
@@ -908,7 +909,7 @@ def custom_rules(spark: SparkSession, base: str, as_of: dt.datetime = config.AS_
                  rules: Sequence[AudienceRule] = EXAMPLE_RULES) -> DataFrame:
     """Run user-supplied audience rules over visit and plan events."""
     visits, contracts = read_table(spark, base, "visits"), read_table(spark, base, "contracts")
-    v = checkins(visits).where(F.col("customer_id").isNotNull()).select(
+    v = checkins(visits, "customer_id", "checkin_datetime").where(F.col("customer_id").isNotNull()).select(
         "customer_id", F.col("checkin_datetime").alias("event_date"), F.lit("checkin").alias("event_type"))
     c = contracts.where(F.col("owner_id").isNotNull())
     started = c.where(F.col("start_date").isNotNull()).select(

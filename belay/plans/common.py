@@ -72,9 +72,16 @@ def completed_orders(orders: DataFrame) -> DataFrame:
     return one_per_key(orders.where(F.col("state") == "COMPLETED"), ["id"])
 
 
-def checkins(visits: DataFrame) -> DataFrame:
-    """Visits with one row per check-in: the latest delivery by ingested_at."""
-    return latest_per_key(visits, ["checkin_id"], ["ingested_at"])
+def checkins(visits: DataFrame, *columns: str) -> DataFrame:
+    """One row per check-in, its latest delivery by ingested_at: the id and ``columns``.
+
+    Among deliveries tied on ingested_at the greatest row wins, compared
+    column by column.  What follows the last of ``columns`` in the table
+    cannot change their values in that row, so it is neither read nor shuffled.
+    """
+    last = max(visits.columns.index(c) for c in columns)
+    needed = [c for i, c in enumerate(visits.columns) if i <= last or c in ("checkin_id", "ingested_at")]
+    return latest_per_key(visits.select(*needed), ["checkin_id"], ["ingested_at"]).select("checkin_id", *columns)
 
 
 FAILED_STATUSES = ("requires_payment_method", "payment_failed", "canceled")

@@ -14,7 +14,7 @@ from belay.functions.hashing import ab_basis, ab_group_of
 from belay.operators.forest import forest_roots
 from belay.operators.similarity import candidate_pairs, candidate_pairs_shorter, deletion_variants
 from belay.plans.common import checkins
-from belay.plans.visits import parse_transfers
+from belay.plans.visits import TRANSFER_COLUMNS, parse_transfers
 from belay.sources.sinks import read_current, store, warehouse
 from belay.sources.tables import read_table
 
@@ -333,7 +333,7 @@ def stored_name_matches(names: DataFrame, patrons: DataFrame, root: str) -> Data
 
 def purchaser_name_match(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Each parsed pass purchaser name matched to a patron, exactly or fuzzily."""
-    t = parse_transfers(checkins(read_table(spark, base, "visits")))
+    t = parse_transfers(checkins(read_table(spark, base, "visits"), *TRANSFER_COLUMNS))
     return stored_name_matches(t, read_table(spark, base, "patrons"), out or warehouse(spark, base))
 
 

@@ -491,7 +491,7 @@ def _daily_visits(visits: DataFrame) -> DataFrame:
     customer with a huge share of visits (a front-desk account) contributes
     at most one row per day to the join.
     """
-    v = checkins(visits).select("customer_id", "checkin_datetime").where(F.col("customer_id").isNotNull())
+    v = checkins(visits, "customer_id", "checkin_datetime").where(F.col("customer_id").isNotNull())
     return v.groupBy("customer_id", F.to_date("checkin_datetime").alias("day")).agg(
         F.count(F.lit(1)).alias("n"), F.max("checkin_datetime").alias("last_ts"),
         F.min("checkin_datetime").alias("first_ts"))
@@ -528,7 +528,7 @@ def at_risk_members(spark: SparkSession, base: str, as_of: dt.datetime = config.
         (F.col("status") == "ACT") & ~F.lower(F.col("name")).contains("staff")
         & (F.col("start_date") <= F.date_sub(F.to_date(ts), recent_days)))
     members = roster(c).select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
-    v = checkins(read_table(spark, base, "visits")).select("customer_id", "checkin_datetime") \
+    v = checkins(read_table(spark, base, "visits"), "customer_id", "checkin_datetime") \
         .where(F.col("checkin_datetime") <= ts)
     t = F.col("checkin_datetime")
     per = v.groupBy("customer_id").agg(
@@ -595,7 +595,7 @@ def dormant_members(spark: SparkSession, base: str, as_of: dt.date = config.AS_O
     c = read_table(spark, base, "contracts").where(active_on(F.lit(as_of)))
     members = roster(c).select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
     ts = F.to_timestamp(F.lit(as_of))
-    v = checkins(read_table(spark, base, "visits")).select("customer_id", "checkin_datetime")
+    v = checkins(read_table(spark, base, "visits"), "customer_id", "checkin_datetime")
     longest = max(windows)
     recent = v.where(F.col("checkin_datetime").between(ts - F.expr(f"INTERVAL {longest} DAYS"), ts))
     last = recent.groupBy("customer_id").agg(F.max("checkin_datetime").alias("_last"))

@@ -91,7 +91,7 @@ def checkin_reconcile(spark: SparkSession, base: str) -> DataFrame:
     left = raw.groupBy(*key, "checkin_id").agg(F.count(F.lit(1)).alias("_c")) \
         .groupBy("visit_date", "location_name").agg(
         F.sum("_c").alias("delivered"), F.count_if(F.col("_c") > 1).alias("duplicate_ids"))
-    right = checkins(raw).groupBy(*key).agg(F.count(F.lit(1)).alias("distinct_checkins"))
+    right = checkins(raw, "checkin_datetime", "location_name").groupBy(*key).agg(F.count(F.lit(1)).alias("distinct_checkins"))
     out = left.join(right, ["visit_date", "location_name"], "full_outer")
     d = F.coalesce("delivered", F.lit(0)).cast("bigint")
     r = F.coalesce("distinct_checkins", F.lit(0)).cast("bigint")
@@ -126,7 +126,7 @@ FROM v
 
 def label_frequencies(spark: SparkSession, base: str) -> DataFrame:
     """Distinct entry descriptions and free-entry reasons with count and share."""
-    v = checkins(read_table(spark, base, "visits"))
+    v = checkins(read_table(spark, base, "visits"), "entry_method_description", "free_entry_reason")
     pairs = F.explode(F.array(
         F.struct(F.lit("entry_method_description").alias("column_name"),
                  F.col("entry_method_description").alias("value")),
@@ -150,7 +150,7 @@ FROM l GROUP BY column_name, value
 
 def entry_method_monthly(spark: SparkSession, base: str) -> DataFrame:
     """Visits per month by entry method, with an ALL row per month and its guest share."""
-    v = checkins(read_table(spark, base, "visits")).select(
+    v = checkins(read_table(spark, base, "visits"), "checkin_datetime", "entry_method").select(
         month_of(F.to_date("checkin_datetime")).alias("month"),
         F.coalesce("entry_method", F.lit(UNKNOWN)).alias("entry_method"))
     r = v.rollup("month", "entry_method").agg(
@@ -172,7 +172,7 @@ SELECT month, 'ALL', count(*), 100.0 * count(*) FILTER (WHERE em = 'GUE') / coun
 
 def trailing_visit_kpis(spark: SparkSession, base: str, as_of: dt.date = config.AS_OF_DATE) -> DataFrame:
     """Visits and day-pass share over the last 1, 7 and 30 days, and the weekly change."""
-    v = checkins(read_table(spark, base, "visits")).select(
+    v = checkins(read_table(spark, base, "visits"), "checkin_datetime", "entry_method_description").select(
         F.to_date("checkin_datetime").alias("d"), _day_pass(F.col("entry_method_description")).alias("dp"))
     a = F.lit(as_of)
 
@@ -214,7 +214,7 @@ FROM w LEFT JOIN a USING (n)
 def visit_profile(spark: SparkSession, base: str, as_of: dt.date = config.AS_OF_DATE,
                   zone: str = config.BUSINESS_ZONE, days: int = 30) -> DataFrame:
     """Visits by local weekday (1 = Monday) and hour over the last ``days`` days."""
-    v = checkins(read_table(spark, base, "visits"))
+    v = checkins(read_table(spark, base, "visits"), "checkin_datetime")
     local = F.from_utc_timestamp("checkin_datetime", zone)
     v = v.select(local.alias("t")).where(
         F.to_date("t").between(F.date_sub(F.lit(as_of), days - 1), F.lit(as_of)))
@@ -238,7 +238,7 @@ def frequent_visitors(spark: SparkSession, base: str, as_of: dt.datetime = confi
                       n: int = 10, min_visits: int = 4, days: int = 30) -> DataFrame:
     """Top day-pass users by visits in the last ``days`` days, with at least ``min_visits``."""
     ts = _ts(as_of)
-    v = checkins(read_table(spark, base, "visits")).where(
+    v = checkins(read_table(spark, base, "visits"), "customer_id", "checkin_datetime", "entry_method_description").where(
         _day_pass(F.col("entry_method_description"))
         & (F.col("checkin_datetime") > ts - F.expr(f"INTERVAL {days} DAYS"))
         & (F.col("checkin_datetime") <= ts) & F.col("customer_id").isNotNull())
@@ -287,6 +287,9 @@ FROM a
 
 # ---------------------------------------------------------------- non-member visits
 
+PASS_VISIT_COLUMNS = ("customer_id", "checkin_datetime", "entry_method_description")
+
+
 def membership_intervals(contracts: DataFrame) -> DataFrame:
     """[start midnight, end midnight] per person listed on a contract."""
     r = roster(contracts.where(F.col("start_date").isNotNull()))
@@ -306,7 +309,7 @@ def non_members(visits: DataFrame, contracts: DataFrame) -> DataFrame:
 
 def non_member_visits(spark: SparkSession, base: str) -> DataFrame:
     """Pass visits that fall outside every membership the visitor holds."""
-    v = checkins(read_table(spark, base, "visits"))
+    v = checkins(read_table(spark, base, "visits"), *PASS_VISIT_COLUMNS)
     nm = non_members(v, read_table(spark, base, "contracts"))
     return nm.select("checkin_id", "customer_id", "checkin_datetime", "entry_method_description")
 
@@ -324,7 +327,7 @@ SELECT checkin_id, customer_id, checkin_datetime, entry_method_description FROM
 
 def visit_recency(spark: SparkSession, base: str) -> DataFrame:
     """Each non-member pass visit by the gap to the customer's previous visit."""
-    v = checkins(read_table(spark, base, "visits")).where(F.col("customer_id").isNotNull())
+    v = checkins(read_table(spark, base, "visits"), *PASS_VISIT_COLUMNS).where(F.col("customer_id").isNotNull())
     nm = non_members(v, read_table(spark, base, "contracts")).select("checkin_id")
     prev = previous_time(v.select("checkin_id", "customer_id", "checkin_datetime"),
                          "customer_id", "checkin_datetime")
@@ -369,8 +372,8 @@ def count_since(anchors: DataFrame, events: DataFrame, key: str, since: str, ts:
 
 def visitor_engagement(spark: SparkSession, base: str, windows=(60, 180, 365)) -> DataFrame:
     """Per non-member visitor: latest pass visit, the one before, the gap, trailing counts."""
-    v = checkins(read_table(spark, base, "visits")).where(F.col("customer_id").isNotNull()) \
-        .select("checkin_id", "customer_id", "checkin_datetime", "entry_method_description")
+    v = checkins(read_table(spark, base, "visits"), *PASS_VISIT_COLUMNS) \
+        .where(F.col("customer_id").isNotNull())
     nm = non_members(v, read_table(spark, base, "contracts")) \
         .select("checkin_id", "customer_id", "checkin_datetime")
     nm = previous_time(nm, "customer_id", "checkin_datetime")
@@ -403,7 +406,7 @@ FROM p
 
 def family_visits(spark: SparkSession, base: str, min_size: int = 2) -> DataFrame:
     """Day-pass visits by two or more people sharing a last name on one date."""
-    v = checkins(read_table(spark, base, "visits")).where(
+    v = checkins(read_table(spark, base, "visits"), "customer_id", "customer_last_name", "checkin_datetime", "entry_method_description").where(
         _day_pass(F.col("entry_method_description")) & F.col("customer_last_name").isNotNull())
     v = v.select("checkin_id", F.to_date("checkin_datetime").alias("visit_date"),
                  F.lower(strip(F.col("customer_last_name"))).alias("last_name"), "customer_id")
@@ -424,6 +427,9 @@ SELECT checkin_id, visit_date, last_name, customer_id, group_size FROM g WHERE g
 
 # ---------------------------------------------------------------- pass transfers
 
+TRANSFER_COLUMNS = ("customer_id", "checkin_datetime", "entry_method", "entry_method_description")
+
+
 def parse_transfers(visits: DataFrame) -> DataFrame:
     """Visits on someone else's pass: '<type> from <name>' with an optional
     ' (<n> remaining)' suffix; guest visits must say 'Guest Pass from'."""
@@ -449,7 +455,7 @@ def parse_transfers(visits: DataFrame) -> DataFrame:
 
 def pass_transfers_extract(spark: SparkSession, base: str) -> DataFrame:
     """Visits made on someone else's pass, parsed into type, purchaser and count."""
-    return parse_transfers(checkins(read_table(spark, base, "visits")))
+    return parse_transfers(checkins(read_table(spark, base, "visits"), *TRANSFER_COLUMNS))
 
 
 _TRANSFERS = """t AS (
@@ -472,7 +478,7 @@ SELECT checkin_id, checkin_datetime, transfer_type, pass_type, purchaser_name, u
 
 def transfer_summary(spark: SparkSession, base: str) -> DataFrame:
     """Pass transfers by transfer and pass kind, with distinct purchasers, users and dates."""
-    t = parse_transfers(checkins(read_table(spark, base, "visits")))
+    t = parse_transfers(checkins(read_table(spark, base, "visits"), *TRANSFER_COLUMNS))
     kind = F.when(F.col("is_punch_pass"), "punch").when(F.col("is_youth_pass"), "youth").otherwise("other")
     return t.groupBy("transfer_type", kind.alias("pass_kind")).agg(
         F.count(F.lit(1)).alias("transfers"), F.countDistinct("purchaser_name").alias("purchasers"),
@@ -491,7 +497,7 @@ FROM tt GROUP BY ALL
 
 def top_sharers(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
     """Purchasers whose passes are used most by others, with their commonest pass type."""
-    t = parse_transfers(checkins(read_table(spark, base, "visits")))
+    t = parse_transfers(checkins(read_table(spark, base, "visits"), *TRANSFER_COLUMNS))
     g = t.groupBy("purchaser_name").agg(
         F.count(F.lit(1)).alias("shares"), F.mode("pass_type", True).alias("top_type"),
         F.count_if("is_youth_pass").alias("youth"), F.count_if("is_punch_pass").alias("punch"))
@@ -523,7 +529,7 @@ def shared_entitlements(spark: SparkSession, base: str) -> DataFrame:
     made while it ran.  Only keys with two or more users are kept, with
     uses and first and last use.
     """
-    v = checkins(read_table(spark, base, "visits"))
+    v = checkins(read_table(spark, base, "visits"), *TRANSFER_COLUMNS)
     t = parse_transfers(v)
     passes = t.groupBy(F.lit("pass").alias("kind"),
                        F.concat_ws(" | ", "purchaser_name", "pass_type").alias("entitlement")).agg(

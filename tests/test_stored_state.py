@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 
@@ -106,3 +107,17 @@ def test_a_merge_leaves_other_months_alone(spark, sf_dir, tmp_path):
     ledger.ledger_date_range_merge(spark, sf_dir, end=dt.date(2025, 7, 15), out=root)
     after = list_parts(spark, root, "ledger")
     assert {m for m in before if before[m] != after[m]} == {"2025-07"}
+
+
+@pytest.mark.parametrize("job,unread", [
+    (visits.visit_profile, {"entry_method", "entry_method_description", "location_name", "free_entry_reason"}),
+    (visits.frequent_visitors, {"location_name", "free_entry_reason"}),
+], ids=lambda v: getattr(v, "__name__", ""))
+def test_reports_read_no_visit_column_behind_those_they_use(spark, small_dir, job, unread):
+    spark.conf.set("spark.sql.maxMetadataStringLength", 10_000)
+    try:
+        plan = job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    scans = re.findall(r"ReadSchema: struct<([^>]*)>", plan)
+    assert scans and not any({field.split(":")[0] for field in scan.split(",")} & unread for scan in scans)
