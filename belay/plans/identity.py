@@ -255,7 +255,8 @@ def match_names(names: DataFrame, patrons: DataFrame) -> DataFrame:
     score bound caps the indel distance at 0.41 of the longer name), so the
     pandas scorer only sees a bounded number of pairs per name.  The
     unmatched names are always the probing side, whichever string is
-    longer, so the large patron side is only cut into segments.
+    longer, so the large patron side is only cut into segments.  Equal
+    texts are compared once, however many people or purchases carry them.
     """
     n = names.select("purchaser_name").where(F.col("purchaser_name").isNotNull()).distinct()
     first_word = F.lower(F.substring_index(strip(F.col("purchaser_name")), " ", 1))
@@ -267,19 +268,16 @@ def match_names(names: DataFrame, patrons: DataFrame) -> DataFrame:
         .join(pk, ["_f", "_l"]).groupBy("purchaser_name").agg(F.min("customer_id").alias("_exact"))
 
     full = F.lower(F.concat_ws(" ", strip(F.col("first_name")), strip(F.col("last_name"))))
-    pat = patrons.select(F.col("customer_id").cast("string").alias("id"), full.alias("text")) \
-        .where(F.length("text") > 0).withColumn("blk", F.lit(0)).withColumn("L", F.length("text"))
-    pending = n.join(exact, "purchaser_name", "left_anti")
-    probe = pending.select(F.concat(F.lit("n:"), F.col("purchaser_name")).alias("id"),
-                           F.lower(F.col("purchaser_name")).alias("text")) \
-        .withColumn("blk", F.lit(0)).withColumn("L", F.length("text"))
+    people = patrons.select(full.alias("text"), "customer_id").where(F.length("text") > 0) \
+        .groupBy("text").agg(F.min("customer_id").alias("cid")).where(F.col("cid").isNotNull())
+    pending = n.join(exact, "purchaser_name", "left_anti").select("purchaser_name", F.lower("purchaser_name").alias("a"))
+    pat = people.select("text", F.lit(0).alias("blk"), F.length("text").alias("L"))
+    probe = pending.select(F.col("a").alias("text"), F.lit(0).alias("blk"), F.length("a").alias("L")).distinct()
     k = lambda L: F.floor(L * 41 / 100).cast("int")
     part = lambda L: F.floor(L * 241 / 159).cast("int")
-    c1 = candidate_pairs(probe, "id", "blk", "text", "L", k, part, index_df=pat)
-    c2 = candidate_pairs_shorter(probe, pat, "id", "blk", "text", "L", k, part)
-    cand = c1.unionByName(c2).distinct()
-    cand = cand.join(probe.select(F.col("id").alias("left_id"), F.col("text").alias("a")), "left_id") \
-        .join(pat.select(F.col("id").alias("right_id"), F.col("text").alias("b")), "right_id")
+    c1 = candidate_pairs(probe, "text", "blk", "text", "L", k, part, index_df=pat)
+    c2 = candidate_pairs_shorter(probe, pat, "text", "blk", "text", "L", k, part)
+    cand = c1.unionByName(c2).distinct().select(F.col("left_id").alias("a"), F.col("right_id").alias("b"))
     total = F.length("a") + F.length("b")
     # Indel distance is at least the Levenshtein distance, so pairs whose
     # (JVM-side, early-exit) Levenshtein distance already breaks the score
@@ -288,10 +286,9 @@ def match_names(names: DataFrame, patrons: DataFrame) -> DataFrame:
     scored = cand.withColumn("_d", indel_distance(F.col("a"), F.col("b"))) \
         .withColumn("score", F.bround(F.lit(100.0) * (1 - F.col("_d") / total), 0).cast("int")) \
         .where(F.col("score") >= _NAME_SCORE_MIN)
-    best = scored.groupBy("left_id").agg(
-        F.min(F.struct((-F.col("score")).alias("neg"), F.col("right_id").cast("bigint").alias("cid"))).alias("_b"))
-    best = best.select(F.expr("substring(left_id, 3)").alias("purchaser_name"),
-                       F.col("_b.cid").alias("_fuzzy"), (-F.col("_b.neg")).alias("_score"))
+    best = scored.join(people.withColumnRenamed("text", "b"), "b").groupBy("a").agg(
+        F.min(F.struct((-F.col("score")).alias("neg"), "cid")).alias("_b"))
+    best = pending.join(best, "a").select("purchaser_name", F.col("_b.cid").alias("_fuzzy"), (-F.col("_b.neg")).alias("_score"))
     out = n.join(exact, "purchaser_name", "left").join(best, "purchaser_name", "left")
     return out.select(
         "purchaser_name", F.coalesce("_exact", "_fuzzy").alias("purchaser_customer_id"),
