@@ -26,6 +26,7 @@ from belay.session import work_path
 ARCHIVE_BYTES = 1 << 30  # a task starts a new archive beyond this size
 BLOCK_BYTES = 8 << 20  # records of so many consecutive unpacked bytes are read by one call
 GAP_BYTES = 64 << 10  # a gap up to this size is read over rather than opened anew
+LEAST_READ, MOST_READ = 2 << 20, 128 << 20  # archive bytes that one task reads back
 REVISIT_BYTES = 100  # payloads shorter than this are always stored
 DATE = "2024-01-01T00:00:00Z"
 INDEX = "page_id bigint, url string, digest string, archive string, block int, offset bigint, length bigint"
@@ -136,6 +137,11 @@ def parse_record(record: bytes) -> dict:
             "refers_to": int(refers[1]) if refers else None, "payload": payload if kind == "response" else None}
 
 
+def reading_tasks(size: int, cores: int) -> int:
+    """In how many tasks to read ``size`` archive bytes: all cores work, on ``LEAST_READ`` to ``MOST_READ`` bytes each."""
+    return max(1, -(-size // min(MOST_READ, max(LEAST_READ, size // cores))))
+
+
 def read_records(selected: DataFrame, path: str, payloads: bool = True) -> DataFrame:
     """Fetch the records that ``selected``, rows of the index of ``path``, names.
 
@@ -143,6 +149,8 @@ def read_records(selected: DataFrame, path: str, payloads: bool = True) -> DataF
     (the page whose record holds a revisit's payload, else null), and with
     ``payloads`` the payload (null for revisits).  Records are sorted by
     offset, and those at most ``GAP_BYTES`` apart are read in one request.
+    The tasks share the archives' bytes, so ``selected`` is read once more
+    for their sum: its own rows are too small to tell the work.
     """
     folder = _archive_folder(selected.sparkSession, path)
     kinds = {"page_id": pa.int64(), "payload_bytes": pa.int64(), "payload_digest": pa.string(),
@@ -168,7 +176,10 @@ def read_records(selected: DataFrame, path: str, payloads: bool = True) -> DataF
         return pa.Table.from_pylist(out, schema=pa.schema(list(kinds.items())))
 
     schema = "page_id bigint, payload_bytes bigint, payload_digest string, record_type string, refers_to bigint"
-    return selected.select("page_id", "archive", "block", "offset", "length").groupBy("archive", "block") \
+    size = selected.agg(F.coalesce(F.sum("length"), F.lit(0))).first()[0]
+    tasks = reading_tasks(size, selected.sparkSession.sparkContext.defaultParallelism)
+    return selected.select("page_id", "archive", "block", "offset", "length") \
+        .repartition(tasks, "archive", "block").groupBy("archive", "block") \
         .applyInArrow(fetch, schema + ", payload binary" * payloads)
 
 

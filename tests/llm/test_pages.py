@@ -6,7 +6,7 @@ import gzip
 import hashlib
 
 from belay.llm.url_filter import judge_urls
-from belay.llm.warc import read_records, write_archives
+from belay.llm.warc import read_records, reading_tasks, write_archives
 
 PAGES = "page_id bigint, url string, html string, digest string, archive string, host string"
 
@@ -92,3 +92,8 @@ def test_archives_unpack_as_a_whole(spark, tmp_path):
     write_archives(pages(spark, [(i, f"http://x/{i}", f"page {i}") for i in range(50)]), str(path))
     data = b"".join(gzip.decompress(f.read_bytes()) for f in (path / "archives").glob("*.warc.gz"))
     assert data.count(b"WARC/1.1\r\n") == 50
+
+
+def test_archives_are_read_back_by_all_cores_in_bounded_pieces():
+    assert [reading_tasks(size, 8) for size in (0, 1, 2 << 20, 8 << 20, 64 << 20)] == [1, 1, 1, 4, 8]
+    assert reading_tasks(1 << 40, 1000) == (1 << 40) // (128 << 20)
