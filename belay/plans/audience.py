@@ -381,14 +381,22 @@ def offers_sent(visits: DataFrame, contracts: DataFrame, patrons: DataFrame,
 
 def returned_after_offer_flags(visits: DataFrame, contracts: DataFrame, patrons: DataFrame,
                                as_of: dt.datetime, history: DataFrame | None = None) -> DataFrame:
-    """Second-visit offer recipients with a check-in after their latest offer, not members now."""
+    """Second-visit offer recipients with a check-in after their latest offer, not members now.
+
+    Visits meet the offers as one row per customer and day; single visits
+    are compared on the day of the offer only.
+    """
     offers = offers_sent(visits, contracts, patrons).where(F.col("offer_time") <= _ts(as_of)) \
         .groupBy("customer_id").agg(F.max("offer_time").alias("offer_time"))
     v = checkins(visits, "customer_id", "checkin_datetime").select("customer_id", F.col("checkin_datetime").alias("t")) \
         .where(F.col("t") <= _ts(as_of))
-    back = v.join(offers, "customer_id").where(F.col("t") > F.col("offer_time")) \
-        .groupBy("customer_id", "offer_time").agg(F.min("t").alias("returned_at"),
-                                                  F.count(F.lit(1)).alias("visits_since"))
+    v = v.withColumn("day", F.to_date("t"))
+    daily = v.groupBy("customer_id", "day").agg(F.min("t").alias("t"), F.count(F.lit(1)).alias("n"))
+    later = daily.join(offers, "customer_id").where(F.col("day") > F.to_date("offer_time"))
+    same_day = v.withColumn("n", F.lit(1)).join(offers.withColumn("day", F.to_date("offer_time")), ["customer_id", "day"]) \
+        .where(F.col("t") > F.col("offer_time"))
+    back = later.unionByName(same_day).groupBy("customer_id", "offer_time").agg(
+        F.min("t").alias("returned_at"), F.sum("n").alias("visits_since"))
     back = back.join(_members_on(contracts, as_of.date()), "customer_id", "left_anti")
     back = back.withColumn("days_to_return", F.datediff(F.to_date("returned_at"), F.to_date("offer_time")))
     flags = _flags(back, "returned_after_offer", "high", _ts(as_of), "offer_time", "returned_at",

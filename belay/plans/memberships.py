@@ -640,8 +640,9 @@ def team_reconciliation(spark: SparkSession, base: str) -> DataFrame:
 
     A team member matches a person on another active, non-team plan with
     the same first and last name, else the same last name and a first name
-    containing theirs.  The join is on the normalized last name only, so it
-    is a hash join; containment is a filter on its pairs.  Rec dues above
+    containing theirs.  The join is on the normalized last name and the
+    first two letters of the first name, which stand somewhere in a name
+    that contains it; containment is a filter on its pairs.  Rec dues above
     the member rate with a plan, or exactly at it without one, are flagged.
     """
     c = read_table(spark, base, "contracts").where(F.col("status") == "ACT")
@@ -658,7 +659,13 @@ def team_reconciliation(spark: SparkSession, base: str) -> DataFrame:
     climbing = people.where(~F.col("is_team_dues")).select(
         F.col("membership_id").alias("plan_id"), F.col("name").alias("plan_name"),
         F.col("size").alias("plan_size"), F.col("first").alias("p_first"), F.col("last").alias("last"))
-    pairs = team.join(climbing, "last").where(F.col("p_first").contains(F.col("first")))
+    at = F.sequence(F.lit(1), F.greatest(F.length("p_first"), F.lit(1)))
+    pairs_of_letters = F.transform(at, lambda i: F.substring(F.col("p_first"), i, F.lit(2)))
+    letters = F.transform(at, lambda i: F.substring(F.col("p_first"), i, F.lit(1)))
+    held = climbing.where(F.col("p_first").isNotNull()) \
+        .withColumn("start", F.explode(F.array_distinct(F.concat(pairs_of_letters, letters, F.array(F.lit(""))))))
+    pairs = team.withColumn("start", F.substring("first", 1, 2)).join(held, ["last", "start"]) \
+        .where(F.col("p_first").contains(F.col("first")))
     best = pairs.groupBy("team_membership_id", "customer_id", "first", "last").agg(
         F.min(F.struct((F.col("p_first") != F.col("first")).alias("_fuzzy"), "plan_id", "plan_name",
                        "plan_size")).alias("_b"))

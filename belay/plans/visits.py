@@ -538,14 +538,13 @@ def shared_entitlements(spark: SparkSession, base: str) -> DataFrame:
 
     c = with_features(read_table(spark, base, "contracts")).where(F.col("size") == "solo")
     people = roster(c).select("membership_id", "customer_id", "start_date", "end_date")
-    visits = v.select("customer_id", "checkin_datetime")
-    used = people.join(visits, "customer_id").where(
-        (F.to_date("checkin_datetime") >= F.col("start_date"))
-        & (F.col("end_date").isNull() | (F.to_date("checkin_datetime") <= F.col("end_date"))))
+    daily = v.groupBy("customer_id", F.to_date("checkin_datetime").alias("day")).agg(
+        F.count(F.lit(1)).alias("n"), F.min("checkin_datetime").alias("first"), F.max("checkin_datetime").alias("last"))
+    used = people.join(daily, "customer_id").where(
+        (F.col("day") >= F.col("start_date")) & (F.col("end_date").isNull() | (F.col("day") <= F.col("end_date"))))
     listed = people.groupBy("membership_id").agg(F.countDistinct("customer_id").alias("listed"))
     use = used.groupBy("membership_id").agg(
-        F.count(F.lit(1)).alias("uses"),
-        F.min("checkin_datetime").alias("first_use"), F.max("checkin_datetime").alias("last_use"))
+        F.sum("n").alias("uses"), F.min("first").alias("first_use"), F.max("last").alias("last_use"))
     plans = listed.join(use, "membership_id", "left").select(
         F.lit("solo plan").alias("kind"), F.col("membership_id").cast("string").alias("entitlement"),
         F.col("listed").alias("users"),

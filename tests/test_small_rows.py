@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from belay.plans import accounting, identity, marketing, pages
+from belay.plans import accounting, identity, marketing, memberships, pages, visits
 from belay.plans.identity import match_names
 from belay.plans.pass_sales import match_sales
 from belay.sources.tables import SCHEMAS
@@ -99,3 +99,36 @@ def test_ad_costs_and_expenses(spark, tmp_path):
     assert costs == {"lead": (2, 8.0), "purchase": (0, None), "link_click": (0, None), "add_to_cart": (0, None)}
     spent = {r.expense_group: (r.amount, r.entries) for r in accounting.expense_summary(spark, base).collect()}
     assert spent == {"Premises": (money("4.00"), 2), "Unassigned": (money("2.00"), 1)}
+
+
+def contract(membership: int, name: str, people: list[tuple[int, str, str]], amount: str = "50.00",
+             start: dt.date = dt.date(2025, 1, 10), end: dt.date | None = None) -> tuple:
+    """A made-up active contract of ``people``: (customer_id, first name, last name)."""
+    listed = [(i, i, first, last, dt.date(1990, 1, 1)) for i, first, last in people]
+    return (membership, 1, people[0][0], name, start, end, "ACT", "MON", Decimal(amount), None, [], listed)
+
+
+def test_team_members_meet_plans_by_equal_then_contained_first_names(spark, tmp_path):
+    base = land(spark, tmp_path, contracts=[
+        contract(1, "Rec Team Dues", [(1, "Jo", "Reed")]), contract(2, "Rec Team Dues", [(2, "A", "Reed")]),
+        contract(3, "Rec Team Dues", [(3, "Kim", "Stone")]), contract(4, "Rec Team Dues", [(4, "Ann", "Reed")]),
+        contract(10, "Solo Monthly", [(10, "Mary Jo", "reed ")]), contract(11, "Solo Monthly", [(11, "Jo", "Reed")]),
+        contract(12, "Solo Monthly", [(12, "Dana", "Reed")]), contract(13, "Solo Monthly", [(13, "Kim", "Reed")])])
+    got = {r.team_membership_id: (r.climbing_membership_id, r.matched_by_contains)
+           for r in memberships.team_reconciliation(spark, base).collect()}
+    assert got == {1: (11, False), 2: (10, True), 3: (None, None), 4: (None, None)}
+
+
+def test_solo_plans_of_several_people_count_the_visits_while_they_ran(spark, tmp_path):
+    def visit(i: int, customer: int, when: dt.datetime) -> tuple:
+        row = {"checkin_id": i, "customer_id": customer, "checkin_datetime": when, "location_name": "North", "ingested_at": when}
+        return tuple(row.get(c.split()[0]) for c in SCHEMAS["visits"].split(", "))
+
+    first, last = dt.datetime(2025, 1, 10, 0, 5), dt.datetime(2025, 2, 1, 23, 55)
+    base = land(spark, tmp_path, contracts=[
+        contract(1, "Solo Monthly", [(1, "Jo", "Reed"), (2, "Kim", "Reed")], end=dt.date(2025, 2, 1)),
+        contract(2, "Solo Monthly", [(3, "Ann", "Stone")])], visits=[
+        visit(1, 1, first), visit(2, 1, first + dt.timedelta(hours=9)), visit(3, 2, last), visit(3, 2, last),
+        visit(4, 1, dt.datetime(2025, 1, 9, 23, 59)), visit(5, 2, dt.datetime(2025, 2, 2)), visit(6, 3, first)])
+    (row,) = visits.shared_entitlements(spark, base).collect()
+    assert (row.kind, row.entitlement, row.users, row.uses, row.first_use, row.last_use) == ("solo plan", "1", 2, 3, first, last)
