@@ -29,3 +29,10 @@ def test_similar_emails_equal_all_pairs(spark):
     got = [(r.email_1, r.email_2) for r in similar_emails(emails).collect()]
     assert len(got) == len(set(got)) > 100
     assert set(got) == {tuple(r) for r in expected.collect()}
+
+
+def test_no_side_of_similar_emails_is_sent_whole(spark, capsys):
+    emails = spark.createDataFrame([("ana@b.example",), ("a" * 40 + "@b.example",)], "email string")
+    similar_emails(emails).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
