@@ -6,6 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from belay.operators.similarity import close_pairs
 from belay.plans.identity import similar_emails
 
 
@@ -36,3 +37,15 @@ def test_no_side_of_similar_emails_is_sent_whole(spark, capsys):
     similar_emails(emails).explain()
     plan = capsys.readouterr().out
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_people_who_share_one_name_only_are_no_candidates(spark):
+    # Made-up addresses: 40 surnames beside each of 20 first names, so every name comes often.
+    pick = random.Random(7)
+    names = ["".join(pick.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(6)) for _ in range(60)]
+    emails = [f"{first}.{last}{pick.randrange(1000, 9999)}@b.example" for first in names[:20] for last in names[20:]]
+    parts = spark.createDataFrame([(e, "b.example", e.split("@")[0], len(e)) for e in emails],
+                                  "email string, domain string, local string, L int")
+    found = close_pairs(parts, "email", "domain", "local", "L", max_edits=lambda n: F.floor(n / 10).cast("int"),
+                        max_partner_len=lambda n: F.floor(n * 10 / 9).cast("int"))
+    assert found.distinct().count() < len(emails) / 4
