@@ -267,8 +267,13 @@ def _groups(patrons: DataFrame) -> DataFrame:
         .groupBy("customer_id").agg(F.min("ab_group").alias("ab_group"))
 
 
+def _deduplicated(visits: DataFrame) -> DataFrame:
+    """Check-ins for all offer rules: with the same columns everywhere, Spark brings the deliveries together only once."""
+    return checkins(visits, "customer_id", "checkin_datetime", "entry_method_description")
+
+
 def _day_pass_visits(visits: DataFrame) -> DataFrame:
-    v = checkins(visits, "customer_id", "checkin_datetime", "entry_method_description").where(F.col("customer_id").isNotNull())
+    v = _deduplicated(visits).where(F.col("customer_id").isNotNull())
     return v.where(F.coalesce(F.lower("entry_method_description").contains("day pass"), F.lit(False))) \
         .select("customer_id", F.col("checkin_datetime").alias("t"))
 
@@ -388,8 +393,7 @@ def returned_after_offer_flags(visits: DataFrame, contracts: DataFrame, patrons:
     """
     offers = offers_sent(visits, contracts, patrons).where(F.col("offer_time") <= _ts(as_of)) \
         .groupBy("customer_id").agg(F.max("offer_time").alias("offer_time"))
-    v = checkins(visits, "customer_id", "checkin_datetime").select("customer_id", F.col("checkin_datetime").alias("t")) \
-        .where(F.col("t") <= _ts(as_of))
+    v = _deduplicated(visits).select("customer_id", F.col("checkin_datetime").alias("t")).where(F.col("t") <= _ts(as_of))
     v = v.withColumn("day", F.to_date("t"))
     daily = v.groupBy("customer_id", "day").agg(F.min("t").alias("t"), F.count(F.lit(1)).alias("n"))
     later = daily.join(offers, "customer_id").where(F.col("day") > F.to_date("offer_time"))

@@ -176,3 +176,13 @@ def test_flag_state_diff_reruns_a_day_against_the_same_earlier_state(spark, smal
     nxt = flag_state_diff(spark, small_dir, AS_OF, out=out,
                           current=spark.createDataFrame([], "customer_id bigint, tag string"))
     assert {r.action for r in nxt.collect()} <= {"set"}
+
+
+def test_offer_rules_shuffle_the_deliveries_of_visits_once(spark, small_dir):
+    from belay.plans.audience import returned_after_offer_flag
+
+    flags = returned_after_offer_flag(spark, small_dir)
+    flags.collect()
+    plan = flags._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning(checkin_id" in line]
+    assert len([line for line in shuffles if "ReusedExchange" not in line]) == 1 < len(shuffles)
