@@ -1,9 +1,10 @@
 """SentencePiece encoding and decoding with forward scores shared by common word beginnings.
 
-A text becomes words marked with where spaces were; pieces never cross their
-borders.  The distinct words of many texts are sorted, which makes them a
-trie in depth-first order: each word takes over the forward scores of the
-beginning that it shares with the word before it, and only the rest is
+A text becomes words marked with where spaces were, cut where two characters
+meet that no piece has together, such as a letter and a full stop; pieces never
+cross these borders.  The distinct words of many texts are sorted, which makes
+them a trie in depth-first order: each word takes over the forward scores of
+the beginning that it shares with the word before it, and only the rest is
 searched.
 
 Two kinds of vocabulary are read.  In a unigram vocabulary the best path has
@@ -31,7 +32,7 @@ from belay.llm.common import read_rows
 from belay.llm.shingles import slices
 
 MARK = "▁"  # stands for a space
-MEMORY = 250_000  # words whose pieces a Python worker remembers
+MEMORY = 250_000  # words that a Python worker remembers with their pieces before it begins to forget
 
 
 @dataclass
@@ -43,15 +44,28 @@ class Vocabulary:
     bytes_: list[int]
     merges: bool
     prefix: bool = True
-    apart: dict[tuple[str, str], bool] = field(default_factory=dict)
-    moves: dict[str, tuple[str, list[str]]] = field(default_factory=dict)
+    apart: dict[str, dict[str, bool]] = field(default_factory=dict)
+    moves: dict[str, tuple[str, list[tuple[int, str, dict[str, bool]]]]] = field(default_factory=dict)
     known: dict[str, bytes] = field(default_factory=dict)
+    earlier: dict[str, bytes] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         self.beginnings = {p[:n] for p in self.ids for n in range(1, len(p) + 1)}
-        single = "".join(re.escape(p) for p in self.ids if len(p) == 1 and p != MARK)
-        # A marked word, or a character that has no piece.
-        self.word = re.compile(f"{MARK}+[{single}]*|[{single}]+|." if single else f"{MARK}+|.", re.DOTALL)
+        groups = [f"[{re.escape(''.join(sorted(g)))}]+" for g in self._groups()]
+        alone = "".join(re.escape(p) for p in self.ids if len(p) == 1 and p != MARK)
+        after = "|".join(groups + [f"[{alone}]"] * bool(alone))
+        # Characters that may share a piece, with the marks before them, or a single character.
+        self.word = re.compile("|".join([f"{MARK}+(?:{after})?", *groups, "."]), re.DOTALL)
+
+    def _groups(self) -> list[set[str]]:
+        """Characters that meet in pieces, directly or through others; no piece has characters of two groups."""
+        groups: list[set[str]] = []
+        for piece in self.ids:
+            met = {c for c in piece if c != MARK and c in self.ids}
+            if len(piece.replace(MARK, "")) > 1 and met and not any(met <= g for g in groups):
+                touched = [g for g in groups if g & met]
+                groups = [g for g in groups if not g & met] + [met.union(*touched)]
+        return groups
 
     @classmethod
     def read(cls, path: str, merges: bool = True) -> Vocabulary:
@@ -76,22 +90,24 @@ class Vocabulary:
 
     def stay_apart(self, left: str, right: str) -> bool:
         """Whether two neighbouring pieces are what merging leaves of their text."""
-        known = self.apart.get((left, right))
-        if known is None:
-            known = self.apart[left, right] = self.merged(left + right) == ([left, right] if left else [right])
-        return known
+        lefts = self.apart.setdefault(right, {})
+        if left not in lefts:
+            lefts[left] = self.merged(left + right) == ([left, right] if left else [right])
+        return lefts[left]
 
-    def advance(self, ending: str) -> tuple[str, list[str]]:
+    def advance(self, ending: str) -> tuple[str, list[tuple[int, str, dict[str, bool]]]]:
         """How a text that ends in ``ending`` can go on, and the pieces that end there, longest first.
 
-        The first is its longest end with which some piece begins.
+        The first is its longest end with which some piece begins.  Pieces
+        come with their length and what is known of pieces on their left.
         """
         known = self.moves.get(ending)
         if known is None:
             open_end = ending
             while open_end and open_end not in self.beginnings:
                 open_end = open_end[1:]
-            pieces = [open_end[i:] for i in range(len(open_end)) if open_end[i:] in self.ids]
+            pieces = [(len(p), p, self.apart.setdefault(p, {}))
+                      for p in (open_end[i:] for i in range(len(open_end))) if p in self.ids]
             known = self.moves[ending] = (open_end, pieces)
         return known
 
@@ -101,7 +117,7 @@ class Vocabulary:
         # By prefix length: the best score, the last piece of the best path, and the end that pieces may continue.
         score, last, ends = [0.0], [""], [""]
         before = ""
-        moves, apart, merges = self.moves, self.apart, self.merges
+        moves, merges = self.moves, self.merges
         for word in sorted(words):
             if len(word) == 1 and word not in self.ids:
                 out[word] = array("i", [self.bytes_[b] for b in word.encode("utf-8", "replace")]).tobytes()
@@ -114,11 +130,11 @@ class Vocabulary:
                 ending = ends[-1] + word[end - 1]
                 open_end, candidates = moves.get(ending) or self.advance(ending)
                 best, piece = -math.inf, ""
-                for part in candidates:
-                    start = end - len(part)
+                for length, part, lefts in candidates:
+                    start = end - length
                     if merges:
                         left = last[start]
-                        fits = apart.get((left, part))
+                        fits = lefts.get(left)
                         if fits or fits is None and self.stay_apart(left, part):
                             best, piece = 0.0, part
                             break
@@ -139,9 +155,11 @@ class Vocabulary:
         """The ids of each text."""
         split = [self.word.findall((MARK + t if self.prefix and t else t).replace(" ", MARK)) for t in texts]
         distinct = set().union(*split)
-        if len(self.known) + len(distinct) > MEMORY:
-            self.known = {w: self.known[w] for w in distinct if w in self.known}
-        self.known.update(self.segment([w for w in distinct if w not in self.known]))
+        if len(self.known) > MEMORY:  # Words that do not come again until the next time are forgotten.
+            self.known, self.earlier = {}, self.known
+        missing = distinct.difference(self.known)
+        self.known.update((w, self.earlier[w]) for w in missing.intersection(self.earlier))
+        self.known.update(self.segment(list(missing.difference(self.earlier))))
         return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), dtype=np.int32) for words in split]
 
     def decoder(self) -> list[bytes]:

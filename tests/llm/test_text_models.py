@@ -148,6 +148,19 @@ def test_ids_equal_those_of_the_library():
     assert [x.tolist() for x in Vocabulary.read(piece_model()).encode(TEXTS)] == library.encode(TEXTS)
 
 
+def test_words_are_searched_once_whatever_follows_them(monkeypatch):
+    vocabulary = Vocabulary.read(piece_model())
+    searched = []
+    segment = vocabulary.segment
+    monkeypatch.setattr(vocabulary, "segment", lambda words: searched.extend(words) or segment(words))
+    monkeypatch.setattr("belay.llm.pieces.MEMORY", 4)
+    # Half of the words of each text are in the one before.
+    for text in ("one two, three", "two three. four!", "three, four five?"):
+        vocabulary.encode([text])
+    words = [w for w in searched if len(w) > 1]
+    assert sorted(words) == ["▁five", "▁four", "▁one", "▁three", "▁two"]
+
+
 def test_unigram_ids_equal_those_of_the_library(tmp_path):
     """A unigram model made of the same pieces, with scores that fall with their number."""
     model = sentencepiece_model_pb2.ModelProto()
