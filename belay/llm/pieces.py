@@ -32,7 +32,11 @@ from belay.llm.common import read_rows
 from belay.llm.shingles import slices
 
 MARK = "▁"  # stands for a space
-MEMORY = 250_000  # words that a Python worker remembers with their pieces before it begins to forget
+PART_BYTES = 1 << 20  # text that is encoded at once
+# What a Python worker remembers before it begins to forget:
+MEMORY = 200_000  # words that came again, with their pieces
+NEW = 100_000  # words that came once
+STEPS = 500_000  # endings of words, and pairs of neighbouring pieces
 
 
 @dataclass
@@ -47,7 +51,7 @@ class Vocabulary:
     apart: dict[str, dict[str, bool]] = field(default_factory=dict)
     moves: dict[str, tuple[str, list[tuple[int, str, dict[str, bool]]]]] = field(default_factory=dict)
     known: dict[str, bytes] = field(default_factory=dict)
-    earlier: dict[str, bytes] = field(default_factory=dict)
+    new: dict[str, bytes] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         self.beginnings = {p[:n] for p in self.ids for n in range(1, len(p) + 1)}
@@ -155,12 +159,21 @@ class Vocabulary:
         """The ids of each text."""
         split = [self.word.findall((MARK + t if self.prefix and t else t).replace(" ", MARK)) for t in texts]
         distinct = set().union(*split)
-        if len(self.known) > MEMORY:  # Words that do not come again until the next time are forgotten.
-            self.known, self.earlier = {}, self.known
-        missing = distinct.difference(self.known)
-        self.known.update((w, self.earlier[w]) for w in missing.intersection(self.earlier))
-        self.known.update(self.segment(list(missing.difference(self.earlier))))
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), dtype=np.int32) for words in split]
+        self.known.update((w, self.new.pop(w)) for w in distinct.intersection(self.new))
+        ids = self.segment(list(distinct.difference(self.known)))
+        self.new.update(ids)
+        ids.update((w, self.known[w]) for w in distinct.intersection(self.known))
+        self.forget(distinct)
+        return [np.frombuffer(b"".join(map(ids.__getitem__, words)), dtype=np.int32) for words in split]
+
+    def forget(self, recent: set[str]) -> None:
+        """Keep what is remembered within its limits; of words that came again, the ``recent`` ones stay."""
+        if len(self.new) > NEW:
+            self.new = {}
+        if len(self.known) > MEMORY:
+            self.known = {w: self.known[w] for w in recent.intersection(self.known)}
+        if len(self.moves) + sum(map(len, self.apart.values())) > STEPS:
+            self.moves, self.apart = {}, {}
 
     def decoder(self) -> list[bytes]:
         """The bytes that each id stands for."""
@@ -187,7 +200,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, end in slices(batch["text"]):
+            for start, end in slices(batch["text"], PART_BYTES):
                 part = batch.slice(start, end - start)
                 ids = shipped.value.encode([t or "" for t in part["text"].to_pylist()])
                 bounds = np.concatenate(([0], np.cumsum([len(x) for x in ids]))).astype(np.int32)

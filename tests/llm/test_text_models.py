@@ -161,6 +161,23 @@ def test_words_are_searched_once_whatever_follows_them(monkeypatch):
     assert sorted(words) == ["▁five", "▁four", "▁one", "▁three", "▁two"]
 
 
+def test_what_is_remembered_does_not_grow_with_the_texts(monkeypatch):
+    for limit, most in (("MEMORY", 300), ("NEW", 200), ("STEPS", 2000)):
+        monkeypatch.setattr(f"belay.llm.pieces.{limit}", most, raising=False)
+    library = sentencepiece.SentencePieceProcessor(model_file=piece_model())
+    vocabulary, draw = Vocabulary.read(piece_model()), random.Random(4)
+
+    def entries() -> int:
+        tables = [x for x in vars(vocabulary).values() if isinstance(x, dict)]
+        return sum(len(y) if isinstance(y, dict) else 1 for x in tables for y in x.values())
+
+    before = entries()
+    for _ in range(40):  # made-up words, most of which never come again
+        text = " ".join(draw.choice(COMMON) + draw.choice(COMMON) + draw.choice(["", draw.choice(COMMON)]) for _ in range(150))
+        assert vocabulary.encode([text])[0].tolist() == library.encode(text)
+        assert entries() - before <= 300 + 200 + 2000
+
+
 def test_unigram_ids_equal_those_of_the_library(tmp_path):
     """A unigram model made of the same pieces, with scores that fall with their number."""
     model = sentencepiece_model_pb2.ModelProto()
